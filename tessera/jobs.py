@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import batches, catalog, files, requests
+from tessera.operators import batches, catalog, files, requests, validation
+from tessera.sources import documents
 from tessera.sources.tables import Store
 
 HOT_PROJECT = "KESTREL-LUNG"
@@ -108,3 +109,54 @@ def assign_container_ids(spark: SparkSession, root: str) -> DataFrame:
 def build_manifest(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     return requests.build_manifest(requests.parse_requests(s.admin_requests), s.graph_nodes, s.dictionary)
+
+
+# ------------------------------------------------------------- submissions
+
+def _json_entities(s: Store) -> DataFrame:
+    return documents.json_entities(documents.documents_of_format(s.submitted_docs, "json"))
+
+
+def parse_json_documents(spark: SparkSession, root: str) -> DataFrame:
+    return documents.parse_json_documents(_json_entities(Store(spark, root)))
+
+
+def check_identity(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return validation.check_identity(_json_entities(s), s.dictionary)
+
+
+def check_properties(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return validation.check_properties(_json_entities(s), s.dictionary)
+
+
+def check_batch_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_batch_duplicates(_json_entities(Store(spark, root)))
+
+
+def lookup_nodes(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return validation.lookup_nodes(_json_entities(s), s.graph_nodes)
+
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return validation.check_unique_keys(_json_entities(s), s.graph_nodes)
+
+
+def assign_entity_ids(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return validation.assign_entity_ids(_json_entities(s), s.graph_nodes)
+
+
+def resolve_links(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return validation.resolve_links(_json_entities(s), s.graph_nodes, s.dictionary, s.projects)
+
+
+def check_link_scope(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    ents = _json_entities(s)
+    resolved = validation.resolve_links(ents, s.graph_nodes, s.dictionary, s.projects)
+    return validation.check_link_scope(resolved, ents, s.graph_nodes, s.projects)
