@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import batches, catalog, files, requests, validation
+from tessera.operators import batches, catalog, files, graph, requests, validation
+from tessera.plans import search_documents
 from tessera.sources import documents
 from tessera.sources.tables import Store
 
@@ -160,3 +161,67 @@ def check_link_scope(spark: SparkSession, root: str) -> DataFrame:
     ents = _json_entities(s)
     resolved = validation.resolve_links(ents, s.graph_nodes, s.dictionary, s.projects)
     return validation.check_link_scope(resolved, ents, s.graph_nodes, s.projects)
+
+
+# ------------------------------------------------------------------ graph
+
+SEARCH_START, SEARCH_END = "node_program", "node_sequencing_file"
+
+
+def file_ancestor_facets(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return graph.file_ancestor_facets(s.graph_nodes, s.graph_edges)
+
+
+def approx_case_counts(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return graph.approx_case_counts(s.graph_nodes, s.graph_edges)
+
+
+def check_link_rules(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return graph.check_link_rules(s.graph_nodes, s.graph_edges, s.dictionary, s.projects, s.programs)
+
+
+def descendants(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return graph.descendants(requests.parse_requests(s.admin_requests), s.graph_nodes, s.graph_edges,
+                             s.dictionary)
+
+
+def deletion_dependents(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return graph.deletion_dependents(requests.parse_requests(s.admin_requests), s.graph_nodes,
+                                     s.graph_edges, s.dictionary, s.projects, s.programs)
+
+
+def delete_entities(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    reqs = requests.parse_requests(s.admin_requests)
+    deps = graph.deletion_dependents(reqs, s.graph_nodes, s.graph_edges, s.dictionary, s.projects,
+                                     s.programs)
+    return requests.delete_entities(reqs, s.graph_nodes, s.dictionary, s.projects, deps)
+
+
+def find_table_paths(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return search_documents.find_paths(s.table_catalog, s.table_links, SEARCH_START, SEARCH_END)
+
+
+def document_tables(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return search_documents.document_tables(s.table_catalog, s.table_links, SEARCH_START, SEARCH_END)
+
+
+def build_search_documents(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return search_documents.build_search_documents(s.table_catalog, s.table_links, s.graph_nodes,
+                                                   s.graph_edges, s.projects, s.programs,
+                                                   SEARCH_START, SEARCH_END)
+
+
+def flatten_search_documents(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return search_documents.flatten_search_documents(s.table_catalog, s.table_links, s.graph_nodes,
+                                                     s.graph_edges, s.projects, s.programs,
+                                                     SEARCH_START, SEARCH_END)

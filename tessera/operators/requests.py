@@ -290,3 +290,31 @@ def build_manifest(requests: DataFrame, nodes: DataFrame, dictionary: DataFrame)
                     "project_id", fname.alias("file_name"), fname.alias("local_file_path"),
                     F.try_variant_get(parsed, "$.file_size", "bigint").alias("file_size"),
                     jsonv.as_string(F.try_variant_get(parsed, "$.md5sum", "variant")).alias("md5sum")))
+
+
+def delete_entities(requests: DataFrame, nodes: DataFrame, dictionary: DataFrame,
+                    projects: DataFrame, dependents: DataFrame) -> DataFrame:
+    """All-or-nothing delete requests: success and number of removed entities.
+
+    A request succeeds when its project is open, it names at least one id, no
+    id is missing, none is in a state that forbids deletion, and no other
+    entity would lose a required parent.  Nothing cascades.
+    """
+    resolved, per = request_outcomes(requests, ("delete_entities",), nodes, dictionary)
+    open_prj = bounded_broadcast(projects.filter(F.col("state") == "open")
+                                 .select("project_id", F.lit(True).alias("_open")))
+    has_dep = dependents.select("request_id").distinct().withColumn("_dep", F.lit(True))
+    j = per.join(open_prj, "project_id", "left").join(has_dep, "request_id", "left")
+    ok = (F.coalesce("_open", F.lit(False)) & (F.col("n_ids") > 0) & ~F.col("has_missing")
+          & ~F.col("has_bad_state") & F.col("_dep").isNull())
+    return j.select("request_id", ok.alias("success"),
+                    F.when(ok, F.col("n_ids")).otherwise(F.lit(0)).cast("int").alias("deleted"))
+
+
+def remove_deleted(nodes: DataFrame, edges: DataFrame, deleted_ids: DataFrame):
+    """New node and edge tables without the deleted entities and every edge at either end."""
+    gone = deleted_ids.select("node_id").distinct()
+    new_nodes = nodes.join(gone, "node_id", "left_anti")
+    new_edges = (edges.join(gone.withColumnRenamed("node_id", "src_id"), "src_id", "left_anti")
+                 .join(gone.withColumnRenamed("node_id", "dst_id"), "dst_id", "left_anti"))
+    return new_nodes, new_edges
