@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import batches, catalog, files, graph, requests, validation
+from tessera.operators import batches, catalog, export, files, graph, requests, validation
 from tessera.plans import search_documents
 from tessera.sources import documents
 from tessera.sources.tables import Store
@@ -225,3 +225,34 @@ def flatten_search_documents(spark: SparkSession, root: str) -> DataFrame:
     return search_documents.flatten_search_documents(s.table_catalog, s.table_links, s.graph_nodes,
                                                      s.graph_edges, s.projects, s.programs,
                                                      SEARCH_START, SEARCH_END)
+
+
+# ---------------------------------------------------------------- exports
+
+EXPORT_LABEL = "sample"
+
+
+def export_json(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return export.export_json(s.graph_nodes, s.graph_edges, s.dictionary, s.projects, s.programs,
+                              EXPORT_LABEL, HOT_PROJECT)
+
+
+def export_delimited(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return export.export_delimited(s.graph_nodes, s.graph_edges, s.dictionary, s.projects, s.programs,
+                                   EXPORT_LABEL, HOT_PROJECT)
+
+
+def get_entities(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return export.get_entities(requests.parse_requests(s.admin_requests), s.graph_nodes, s.graph_edges,
+                               s.projects, s.programs)
+
+
+def export_subgraph(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    reqs = requests.parse_requests(s.admin_requests)
+    deep = graph.descendants(reqs, s.graph_nodes, s.graph_edges, s.dictionary)
+    return export.export_subgraph(reqs, s.graph_nodes, s.graph_edges, s.dictionary, s.projects,
+                                  s.programs, deep)
