@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import batches, catalog, export, files, graph, requests, validation
+from tessera.operators import batches, catalog, delimited, export, files, graph, requests, validation
 from tessera.plans import search_documents
 from tessera.sources import documents
 from tessera.sources.tables import Store
@@ -256,3 +256,46 @@ def export_subgraph(spark: SparkSession, root: str) -> DataFrame:
     deep = graph.descendants(reqs, s.graph_nodes, s.graph_edges, s.dictionary)
     return export.export_subgraph(reqs, s.graph_nodes, s.graph_edges, s.dictionary, s.projects,
                                   s.programs, deep)
+
+
+# --------------------------------------------------------------- delimited
+
+def _delimited_rows(s: Store) -> DataFrame:
+    return documents.parse_delimited_documents(documents.documents_of_format(s.submitted_docs, "tsv", "csv"))
+
+
+def _routed(s: Store) -> DataFrame:
+    return delimited.route_by_type(delimited.normalize_rows(_delimited_rows(s)), s.dictionary)
+
+
+def parse_delimited_documents(spark: SparkSession, root: str) -> DataFrame:
+    return _delimited_rows(Store(spark, root)).select("batch_id", "doc_name", "row_no", "cells")
+
+
+def normalize_delimited_rows(spark: SparkSession, root: str) -> DataFrame:
+    return delimited.normalize_rows(_delimited_rows(Store(spark, root))).select(
+        "batch_id", "doc_name", "row_no", "fields")
+
+
+def route_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return _routed(Store(spark, root)).select("batch_id", "doc_name", "row_no", "label", "is_file", "dropped")
+
+
+def coerce_columns(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return delimited.coerce_columns(_routed(s), s.dictionary)
+
+
+def split_array_cells(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return delimited.split_array_cells(_routed(s), s.dictionary)
+
+
+def unpivot_links(spark: SparkSession, root: str) -> DataFrame:
+    return delimited.unpivot_links(_routed(Store(spark, root)))
+
+
+def check_unknown_keys(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return validation.check_unknown_keys_json(_json_entities(s), s.dictionary).unionByName(
+        delimited.check_unknown_keys_delimited(_routed(s), s.dictionary))

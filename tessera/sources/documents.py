@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,6 +78,10 @@ def field_string(name: str) -> F.Column:
 
 # ---------------------------------------------------------------- delimited
 
+# The tokenizer below runs in Python workers; shipping it by value means the
+# workers need no copy of this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CELLS_SCHEMA = T.ArrayType(T.StructType([
     T.StructField("row_no", T.IntegerType()),
     T.StructField("cells", T.MapType(T.StringType(), T.StringType())),
