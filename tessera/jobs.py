@@ -299,3 +299,43 @@ def check_unknown_keys(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     return validation.check_unknown_keys_json(_json_entities(s), s.dictionary).unionByName(
         delimited.check_unknown_keys_delimited(_routed(s), s.dictionary))
+
+
+# ------------------------------------------------------------------ files
+
+def _file_matches(s: Store) -> DataFrame:
+    ents = _json_entities(s)
+    fe = files.file_entities(ents, s.dictionary)
+    return files.match_files(fe, validation.lookup_nodes(ents, s.graph_nodes), s.file_index)
+
+
+def match_files(spark: SparkSession, root: str) -> DataFrame:
+    return _file_matches(Store(spark, root)).select("batch_id", "doc_name", "row_no", "id_did", "hash_did",
+                                                    "exists")
+
+
+def check_file_checksums(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return files.check_file_checksums(_file_matches(s), s.file_index)
+
+
+def register_files(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    m = _file_matches(s)
+    out = files.register_files(m, files.check_file_checksums(m, s.file_index), s.projects, s.programs)
+    return out.select("batch_id", "doc_name", "row_no", "md5", "size", "alias", "acl", "authz", "urls")
+
+
+def claim_uploads(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return files.claim_uploads(_file_matches(s), s.file_index, s.projects, s.programs)
+
+
+def update_file_records(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return files.update_file_records(_file_matches(s), s.graph_nodes, s.file_index)
+
+
+def apply_file_actions(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return files.apply_file_actions(s.file_actions, s.graph_nodes, s.file_index, s.dictionary)

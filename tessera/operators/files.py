@@ -123,3 +123,197 @@ def reconcile_stored_files(nodes: DataFrame, file_index: DataFrame, dictionary:
               .when(md5_bad, "md5_mismatch")
               .when(size_bad, "size_mismatch").otherwise("ok"))
     return j.select("node_id", "did", status.alias("status"))
+
+
+# ------------------------------------------------------ submitted file entities
+
+def file_entities(entities: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """JSON entities whose label is a data file, with the file fields read once."""
+    from tessera.sources.documents import field_string
+
+    labels = dd.labels(dictionary).filter(F.col("category") == "data_file").select("label")
+    has_obj = (dd.properties(dictionary).filter(F.col("name") == "object_id")
+               .select("label", F.lit(True).alias("has_object_id")))
+    f = F.col("fields")
+    return (entities.filter(F.col("error").isNull()).join(labels, "label", "left_semi")
+            .join(has_obj, "label", "left")
+            .withColumn("has_object_id", F.coalesce("has_object_id", F.lit(False)))
+            .withColumn("object_id", field_string("object_id"))
+            .withColumn("entity_id", field_string("id"))
+            .withColumn("md5sum", field_string("md5sum"))
+            .withColumn("file_size", F.when(jsonv.json_kind(f["file_size"]) == "integer",
+                                            F.try_variant_get(f["file_size"], "$", "bigint")))
+            .withColumn("urls_text", field_string("urls")))
+
+
+def match_files(file_ents: DataFrame, lookups: DataFrame, file_index: DataFrame) -> DataFrame:
+    """Index matches of each file entity by id and by checksum and size.
+
+    The hash side is pre-aggregated to the smallest did per (md5, size), per md5
+    and per size, so each probe is a join on a unique key however many records
+    share a checksum.
+    """
+    key = ["batch_id", "doc_name", "row_no"]
+    e = file_ents.join(lookups.select(*key, F.col("node_id").alias("_match")), key, "left")
+    probe = F.when(F.col("has_object_id"), F.col("object_id")).otherwise(
+        F.coalesce(F.col("entity_id"), F.col("_match")))
+    e = e.withColumn("_probe", probe)
+    dids = file_index.select(F.col("did").alias("_probe"), F.col("did").alias("id_did"))
+    e = e.join(dids, "_probe", "left")
+    idx = file_index.filter(F.col("md5").isNotNull() | F.col("size").isNotNull())
+    both = idx.groupBy(F.col("md5").alias("md5sum"), F.col("size").alias("file_size")) \
+        .agg(F.min("did").alias("_h_both"))
+    by_md5 = idx.groupBy(F.col("md5").alias("md5sum")).agg(F.min("did").alias("_h_md5"))
+    by_size = idx.groupBy(F.col("size").alias("file_size")).agg(F.min("did").alias("_h_size"))
+    e = (e.join(both, ["md5sum", "file_size"], "left").join(by_md5, "md5sum", "left")
+         .join(by_size, "file_size", "left"))
+    hash_did = (F.when(F.col("md5sum").isNotNull() & F.col("file_size").isNotNull(), F.col("_h_both"))
+                .when(F.col("md5sum").isNotNull(), F.col("_h_md5"))
+                .when(F.col("file_size").isNotNull(), F.col("_h_size")))
+    return e.withColumn("hash_did", hash_did).withColumn(
+        "exists", F.col("id_did").isNotNull() | F.col("hash_did").isNotNull())
+
+
+def check_file_checksums(matches: DataFrame, file_index: DataFrame) -> DataFrame:
+    """On create, a given object id must name an index record whose checksum and size match."""
+    m = matches.filter((F.col("role") == "create") & F.col("has_object_id") & F.col("object_id").isNotNull()
+                       & F.col("exists"))
+    idx = file_index.select(F.col("did").alias("object_id"), F.col("md5").alias("_md5"),
+                            F.col("size").alias("_size"), F.lit(True).alias("_found"))
+    j = m.join(idx, "object_id", "left")
+    bad = (F.col("_found").isNull() | F.col("_md5").isNull() | F.col("_size").isNull()
+           | ~F.col("_md5").eqNullSafe(F.col("md5sum")) | ~F.col("_size").eqNullSafe(F.col("file_size")))
+    return j.filter(bad).select("batch_id", "doc_name", "row_no", F.lit("INVALID_VALUE").alias("error_type"))
+
+
+def project_access(projects: DataFrame, programs: DataFrame) -> DataFrame:
+    """(project_id, acl, authz) an index record of each project gets."""
+    from tessera.functions.joins import bounded_broadcast
+
+    prg = programs.select(F.col("name").alias("program"), F.col("dbgap_accession_number").alias("_prg_acc"))
+    p = projects.join(prg, "program", "left")
+    acl = F.when(F.col("availability_type") == "Open", F.array(F.lit("*"))).otherwise(
+        F.array_compact(F.array(F.col("dbgap_accession_number"), F.col("_prg_acc"))))
+    authz = F.array(F.concat(F.lit("/programs/"), F.col("program"), F.lit("/projects/"), F.col("code")))
+    return bounded_broadcast(p.select("project_id", acl.alias("acl"), authz.alias("authz")))
+
+
+def register_files(matches: DataFrame, checksum_errors: DataFrame, projects: DataFrame,
+                   programs: DataFrame) -> DataFrame:
+    """New index records for unknown files of accepted, non-dry-run create batches."""
+    key = ["batch_id", "doc_name", "row_no"]
+    m = (matches.filter((F.col("role") == "create") & ~F.col("is_dry_run") & ~F.col("exists"))
+         .join(checksum_errors.select(*key), key, "left_anti"))
+    urls = F.when(F.col("urls_text").isNotNull(),
+                  F.filter(F.transform(F.split("urls_text", ","), lambda u: F.trim(u)), lambda u: u != "")) \
+        .otherwise(F.array().cast("array<string>"))
+    sid = F.coalesce(jsonv.as_string(F.col("fields")["submitter_id"]), F.lit(None).cast("string"))
+    return (m.join(project_access(projects, programs), "project_id", "left")
+            .select(*key, F.coalesce("object_id", "entity_id").alias("did"),
+                    F.col("md5sum").alias("md5"), F.col("file_size").alias("size"),
+                    F.concat(F.col("project_id"), F.lit("/"), sid).alias("alias"),
+                    "acl", "authz", urls.alias("urls")))
+
+
+def claim_uploads(matches: DataFrame, file_index: DataFrame, projects: DataFrame,
+                  programs: DataFrame) -> DataFrame:
+    """Grant project access to index records uploaded before registration, checking the uploader."""
+    key = ["batch_id", "doc_name", "row_no"]
+    m = matches.filter(~F.col("is_dry_run") & F.col("exists")) \
+        .withColumn("did", F.coalesce("id_did", "hash_did"))
+    idx = file_index.select("did", F.col("acl").alias("_acl"), F.col("authz").alias("_authz"), "uploader")
+    j = m.join(idx, "did").filter((F.size("_acl") == 0) & (F.size("_authz") == 0))
+    j = j.join(project_access(projects, programs), "project_id", "left")
+    unclaimed = F.col("uploader").isNull()
+    mine = F.col("uploader") == F.col("submitter")
+    return j.select(
+        *key, "did",
+        F.when(unclaimed, F.col("_acl")).when(mine, F.col("acl")).alias("acl"),
+        F.when(unclaimed | mine, F.col("authz")).alias("authz"),
+        F.when(unclaimed | mine, F.lit(None).cast("string")).otherwise(F.col("uploader")).alias("uploader"),
+        F.when(~unclaimed & ~mine, F.lit("INVALID_PERMISSIONS")).alias("error_type"))
+
+
+UPDATABLE_FILE_STATES = ("registered", "uploading", "uploaded", "validating")
+
+
+def update_file_records(matches: DataFrame, nodes: DataFrame, file_index: DataFrame) -> DataFrame:
+    """Update batches replace an index record's url list while the file is still updatable."""
+    key = ["batch_id", "doc_name", "row_no"]
+    m = matches.filter((F.col("role") == "update") & ~F.col("is_dry_run") & F.col("id_did").isNotNull()
+                       & F.col("urls_text").isNotNull() & (F.trim("urls_text") != ""))
+    states = nodes.select(F.col("node_id").alias("_match"), F.col("file_state").alias("_fs"))
+    j = m.join(states, "_match", "left")
+    ok = F.col("_fs").isNull() | F.col("_fs").isin(*UPDATABLE_FILE_STATES)
+    urls = F.filter(F.transform(F.split("urls_text", ","), lambda u: F.trim(u)), lambda u: u != "")
+    return j.select(*key, F.col("id_did").alias("did"), F.when(ok, urls).alias("urls"),
+                    F.when(~ok, F.lit("INVALID_PERMISSIONS")).alias("error_type"))
+
+
+# ------------------------------------------------------------ storage actions
+
+ACTION_NEEDS = {
+    "upload": ("registered", "uploading", "error"),
+    "initiate_multipart": ("registered", "uploading", "error"),
+    "upload_part": ("uploading",),
+    "list_parts": ("uploading",),
+    "complete_multipart": ("uploading",),
+    "abort_multipart": ("uploading",),
+}
+ACTION_RESULT = {
+    "initiate_multipart": "uploading", "upload": "uploaded", "complete_multipart": "uploaded",
+    "reassign": "uploaded", "abort_multipart": "registered", "delete": "registered",
+}
+
+
+def initial_file_states(nodes: DataFrame, file_index: DataFrame, dids: DataFrame,
+                        dictionary: DataFrame) -> DataFrame:
+    """(did, state0, urls0): starting state and url list of each did with actions."""
+    obj = jsonv.as_string(jsonv.props_value(F.col("props"), "object_id"))
+    labels = dd.labels(dictionary).filter(F.col("category") == "data_file").select("label")
+    files = nodes.join(labels, "label", "left_semi")
+    by_node = files.select(F.col("node_id").alias("did"), "file_state")
+    by_obj = files.select(obj.alias("did"), "file_state").filter(F.col("did").isNotNull())
+    st = (by_node.unionByName(by_obj).join(dids, "did", "left_semi")
+          .groupBy("did").agg(F.min(F.coalesce("file_state", F.lit("registered"))).alias("_s")))
+    urls = file_index.select("did", F.col("urls").alias("urls0"))
+    return (dids.join(st, "did", "left").join(urls, "did", "left")
+            .select("did", F.coalesce("_s", F.lit("registered")).alias("state0"), "urls0"))
+
+
+def replay_actions(actions: DataFrame, starts: DataFrame) -> DataFrame:
+    """Fold each did's actions (ts, then action_id order) through the upload state machine."""
+    per = (actions.groupBy("did")
+           .agg(F.array_sort(F.collect_list(F.struct("ts", "action_id", "action", "url"))).alias("_acts")))
+    j = per.join(starts, "did")
+    needs = F.create_map(*[x for k, v in ACTION_NEEDS.items() for x in (F.lit(k), F.array(*[F.lit(s) for s in v]))])
+    result = F.create_map(*[x for k, v in ACTION_RESULT.items() for x in (F.lit(k), F.lit(v))])
+    init = F.struct(F.col("state0").alias("state"), F.col("urls0").alias("urls"),
+                    F.lit(0).cast("bigint").alias("rejected"))
+
+    def step(acc, a):
+        need = F.element_at(needs, a["action"])
+        allowed = need.isNull() | F.array_contains(need, acc["state"])
+        new_state = F.coalesce(F.element_at(result, a["action"]), acc["state"])
+        new_urls = (F.when(a["action"].isin("upload", "complete_multipart", "reassign"), F.array(a["url"]))
+                    .when(a["action"] == "delete", F.array().cast("array<string>"))
+                    .otherwise(acc["urls"]))
+        return F.when(allowed, F.struct(new_state.alias("state"), new_urls.alias("urls"),
+                                        acc["rejected"].alias("rejected"))) \
+            .otherwise(F.struct(acc["state"].alias("state"), acc["urls"].alias("urls"),
+                                (acc["rejected"] + 1).alias("rejected")))
+
+    final = F.aggregate("_acts", init, step)
+    return j.select("did", final["state"].alias("file_state"), final["urls"].alias("urls"),
+                    final["rejected"].alias("rejected"))
+
+
+def apply_file_actions(file_actions: DataFrame, nodes: DataFrame, file_index: DataFrame,
+                       dictionary: DataFrame) -> DataFrame:
+    """Final upload state, urls and rejected-action count of every did with actions.
+
+    Retried deliveries (same action_id) count once.
+    """
+    acts = file_actions.dropDuplicates(["action_id"]).select("did", "ts", "action_id", "action", "url")
+    dids = acts.select("did").distinct()
+    return replay_actions(acts, initial_file_states(nodes, file_index, dids, dictionary))
