@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import batches, catalog, delimited, export, files, graph, requests, validation
+from tessera.operators import (batches, catalog, delimited, export, files, graph, lifecycle, requests,
+                               validation)
 from tessera.plans import search_documents
 from tessera.sources import documents
 from tessera.sources.tables import Store
@@ -339,3 +340,45 @@ def update_file_records(spark: SparkSession, root: str) -> DataFrame:
 def apply_file_actions(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     return files.apply_file_actions(s.file_actions, s.graph_nodes, s.file_index, s.dictionary)
+
+
+# -------------------------------------------------------------- lifecycle
+
+def clear_fields(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return lifecycle.clear_fields(requests.parse_requests(s.admin_requests), s.graph_nodes, s.dictionary)
+
+
+def submit_entities(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return lifecycle.submit_entities(requests.parse_requests(s.admin_requests), s.projects, s.graph_nodes,
+                                     s.dictionary)
+
+
+def submission_summary(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    changed = lifecycle.submit_entities(requests.parse_requests(s.admin_requests), s.projects,
+                                        s.graph_nodes, s.dictionary)
+    return lifecycle.submission_summary(changed, s.graph_nodes, s.dictionary)
+
+
+def version_nodes(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    reqs = requests.parse_requests(s.admin_requests)
+    changed = lifecycle.submit_entities(reqs, s.projects, s.graph_nodes, s.dictionary)
+    return lifecycle.version_nodes(changed, s.graph_nodes, reqs)
+
+
+def transition_projects(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return lifecycle.transition_projects(requests.parse_requests(s.admin_requests), s.projects)
+
+
+def upsert_programs(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return lifecycle.upsert_programs(requests.parse_requests(s.admin_requests), s.programs)
+
+
+def upsert_projects(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return lifecycle.upsert_projects(requests.parse_requests(s.admin_requests), s.projects, s.programs)
