@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import (batches, catalog, delimited, export, files, graph, lifecycle, requests,
+from tessera.operators import (batches, catalog, delimited, export, files, graph, lifecycle, merge, requests,
                                validation)
 from tessera.plans import search_documents
 from tessera.sources import documents
@@ -382,3 +382,41 @@ def upsert_programs(spark: SparkSession, root: str) -> DataFrame:
 def upsert_projects(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     return lifecycle.upsert_projects(requests.parse_requests(s.admin_requests), s.projects, s.programs)
+
+
+# ----------------------------------------------------------------- merges
+
+def insert_entities(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return merge.insert_entities(_json_entities(s), s.graph_nodes)
+
+
+def apply_system_properties(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    ents = _json_entities(s)
+    return merge.apply_system_properties(ents, validation.lookup_nodes(ents, s.graph_nodes), s.graph_nodes,
+                                         s.dictionary)
+
+
+def merge_links(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    ents = _json_entities(s)
+    lookups = validation.lookup_nodes(ents, s.graph_nodes)
+    resolved = validation.resolve_links(ents, s.graph_nodes, s.dictionary, s.projects)
+    return merge.merge_links(ents, lookups, resolved, s.graph_edges, s.dictionary)
+
+
+def _patch_targets(s: Store) -> DataFrame:
+    ents = _json_entities(s)
+    return merge.patch_targets(ents, validation.lookup_nodes(ents, s.graph_nodes),
+                               validation.assign_entity_ids(ents, s.graph_nodes), s.graph_nodes)
+
+
+def change_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return merge.change_snapshots(_patch_targets(s), s.graph_nodes, s.dictionary)
+
+
+def upsert_entities(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return merge.upsert_entities(_patch_targets(s), s.graph_nodes, s.dictionary)
