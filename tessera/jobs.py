@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import (batches, catalog, delimited, export, files, graph, lifecycle, merge, requests,
                                validation)
 from tessera.plans import search_documents
-from tessera.sources import documents
+from tessera.sources import documents, xml
 from tessera.sources.tables import Store
 
 HOT_PROJECT = "KESTREL-LUNG"
@@ -420,3 +420,15 @@ def change_snapshots(spark: SparkSession, root: str) -> DataFrame:
 def upsert_entities(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     return merge.upsert_entities(_patch_targets(s), s.graph_nodes, s.dictionary)
+
+
+# -------------------------------------------------------------------- xml
+
+def cast_xml_fields(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return xml.cast_xml_fields(documents.documents_of_format(s.submitted_docs, "xml"))
+
+
+def assemble_xml_dates(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return xml.assemble_xml_dates(documents.documents_of_format(s.submitted_docs, "xml"))
