@@ -1 +1 @@
-"""streaming of tessera."""
+"""Structured Streaming jobs: continuous file-state maintenance and submission ingest."""
