@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import (batches, catalog, delimited, export, files, graph, lifecycle, merge, requests,
                                validation)
 from tessera.plans import search_documents
+from tessera.sinks import graph_tables
 from tessera.sources import documents, xml
 from tessera.sources.tables import Store
 
@@ -432,3 +433,26 @@ def cast_xml_fields(spark: SparkSession, root: str) -> DataFrame:
 def assemble_xml_dates(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     return xml.assemble_xml_dates(documents.documents_of_format(s.submitted_docs, "xml"))
+
+
+# ------------------------------------------------------------------- bulk
+
+def _bulk_envelopes(s: Store) -> DataFrame:
+    return documents.bulk_envelopes(documents.documents_of_format(s.submitted_docs, "bulk"))
+
+
+def unpack_bulk_documents(spark: SparkSession, root: str) -> DataFrame:
+    return documents.unpack_bulk_documents(_bulk_envelopes(Store(spark, root)))
+
+
+def suggest_names(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    unknown = validation.unknown_keys_json(_json_entities(s), s.dictionary).unionByName(
+        delimited.unknown_keys_delimited(_routed(s), s.dictionary))
+    return validation.suggest_names(unknown, s.dictionary)
+
+
+def write_graph_tables(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return graph_tables.write_graph_tables(spark, s.graph_nodes, s.graph_edges, s.dictionary,
+                                           graph_tables.output_folder(spark))

@@ -129,8 +129,9 @@ def unpivot_links(routed: DataFrame) -> DataFrame:
     return good.unionByName(errors)
 
 
-def check_unknown_keys_delimited(routed: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Delimited keys that are neither a property nor a link of the row's label."""
+def unknown_keys_delimited(routed: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(row key, label, name) for delimited keys that are neither a property nor
+    a link of the row's label; link headers count by their link name."""
     known = dd.labels(dictionary).select("label")
     allowed = (dd.clean(dictionary).filter(F.col("kind").isin("property", "link")).select("label", "name")
                .unionByName(known.select("label", F.explode(F.array(*[F.lit(k) for k in dd.SPECIAL_KEYS])).alias("name"))))
@@ -138,6 +139,11 @@ def check_unknown_keys_delimited(routed: DataFrame, dictionary: DataFrame) -> Da
             .select(*ROW_KEY, "label", F.explode(F.map_keys("fields")).alias("key"))
             .select(*ROW_KEY, "label",
                     F.regexp_replace(F.substring_index("key", ".", 1), r"#\d+$", "").alias("name")))
-    return (keys.join(bounded_broadcast(allowed), ["label", "name"], "left_anti")
+    return keys.join(bounded_broadcast(allowed), ["label", "name"], "left_anti")
+
+
+def check_unknown_keys_delimited(routed: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Delimited keys that are neither a property nor a link of the row's label."""
+    return (unknown_keys_delimited(routed, dictionary)
             .select(*ROW_KEY, F.lit("delimited").alias("source"), "name",
                     F.lit("INVALID_PROPERTY").alias("error_type")).distinct())

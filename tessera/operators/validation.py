@@ -113,8 +113,9 @@ def check_properties(entities: DataFrame, dictionary: DataFrame) -> DataFrame:
     return out.select(*ENTITY_KEY, "name", "rule", etype.alias("error_type"))
 
 
-def check_unknown_keys_json(entities: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Keys of JSON entities that are neither a property nor a link of their label."""
+def unknown_keys_json(entities: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(entity key, label, name) for keys of JSON entities that are neither a
+    property nor a link of their known label."""
     e = entity_rows(entities).filter(F.col("label").isNotNull() & F.col("is_object"))
     known = dd.labels(dictionary).select("label")
     allowed = (dd.clean(dictionary).filter(F.col("kind").isin("property", "link"))
@@ -122,11 +123,43 @@ def check_unknown_keys_json(entities: DataFrame, dictionary: DataFrame) -> DataF
                    known.select("label", F.explode(F.array(*[F.lit(k) for k in dd.SPECIAL_KEYS])).alias("name"))))
     keys = (e.join(known, "label", "left_semi")
             .select(*ENTITY_KEY, "label", F.explode(F.map_keys("fields")).alias("name")))
-    return (keys.join(bounded_broadcast(allowed), ["label", "name"], "left_anti")
+    return keys.join(bounded_broadcast(allowed), ["label", "name"], "left_anti")
+
+
+def check_unknown_keys_json(entities: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Keys of JSON entities that are neither a property nor a link of their label."""
+    return (unknown_keys_json(entities, dictionary)
             .select(*ENTITY_KEY, F.lit("json").alias("source"), "name",
                     F.lit("INVALID_PROPERTY").alias("error_type")).distinct())
 
 
+# Smallest similarity score (0-100) for which a name is suggested.
+SUGGESTION_MIN_SCORE = 70.0
+
+
+def suggest_names(unknown: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Closest valid name for each distinct unknown (label, name).
+
+    Candidates are the property and link names of the label.  The score is
+    ``100 * (1 - d / L)`` with ``d`` the Levenshtein distance and ``L`` the
+    longer length; the best candidate (ties to the smallest name) is
+    suggested when its score is above 70.  Each label's candidate list is one
+    broadcast array, so scoring is a per-row projection with no pair explode.
+    """
+    cands = (dd.clean(dictionary).filter(F.col("kind").isin("property", "link"))
+             .groupBy("label").agg(F.array_sort(F.collect_set("name")).alias("_cands")))
+    pairs = unknown.select("label", "name").distinct().join(bounded_broadcast(cands), "label", "left")
+    scored = F.transform(F.coalesce(F.col("_cands"), F.array().cast("array<string>")), lambda c: F.struct(
+        (F.lit(100.0) * (F.lit(1.0) - F.levenshtein(F.col("name"), c)
+                         / F.greatest(F.length(F.col("name")), F.length(c)))).alias("score"),
+        c.alias("name")))
+    best = F.array_min(F.transform(scored, lambda x: F.struct((-x["score"]).alias("neg"), x["name"].alias("name"))))
+    score = -best["neg"]
+    return pairs.select("label", "name",
+                        F.when(score > SUGGESTION_MIN_SCORE, best["name"]).alias("suggestion"),
+                        F.round(score, 2).alias("score"))
+
+
 # ---------------------------------------------------------------- duplicates
 
 def check_batch_duplicates(entities: DataFrame) -> DataFrame:

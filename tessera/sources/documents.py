@@ -131,3 +131,67 @@ def parse_delimited_documents(docs: DataFrame) -> DataFrame:
     rows = docs.select(*DOC_COLUMNS,
                        F.explode(split_delimited_udf(F.col("body"), F.lower("doc_format"))).alias("_r"))
     return rows.select(*DOC_COLUMNS, F.col("_r.row_no").alias("row_no"), F.col("_r.cells").alias("cells"))
+
+
+# ---------------------------------------------------------------------- bulk
+
+BULK_FORMATS = ("json", "tsv", "csv")
+
+
+def _envelope_text(v: F.Column) -> F.Column:
+    """An envelope value as text: strings as they are, other JSON values as JSON text."""
+    return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
+            .when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+            .otherwise(F.to_json(v)))
+
+
+def bulk_envelopes(docs: DataFrame) -> DataFrame:
+    """Envelopes of bulk documents, one row per envelope, ``part_no`` from 0.
+
+    Keeps the document columns and adds part_no, name, part_format (lower
+    case), doc and error.  An envelope is valid when ``name``, ``doc_format``
+    and ``doc`` are all JSON strings and the format is json, tsv or csv in any
+    case; any other envelope keeps its row with a non-null ``error``.  A body
+    that is not a JSON array gives one row with NULL ``part_no``.  Unpacking is
+    a projection plus an explode per bulk document.
+    """
+    root = jsonv.parse_single_json(F.col("body"))
+    entries = F.transform(jsonv.as_array(root), lambda x, i: F.struct(i.alias("pos"), x.alias("v")))
+    parsed = docs.select(*DOC_COLUMNS, entries.alias("_entries"))
+    bad_doc = parsed.filter(F.col("_entries").isNull()).select(
+        *DOC_COLUMNS, F.lit(None).cast("int").alias("part_no"),
+        *[F.lit(None).cast("string").alias(c) for c in ("name", "part_format", "doc")],
+        F.lit("bulk body is not a JSON array").alias("error"))
+    parts = parsed.select(*DOC_COLUMNS, F.explode("_entries").alias("_e"))
+    m = jsonv.as_object_map(F.col("_e.v"))
+    raw = {k: m[k] for k in ("name", "doc_format", "doc")}
+    strings = [jsonv.as_string(v) for v in raw.values()]
+    fmt = F.lower(_envelope_text(raw["doc_format"]))
+    error = (F.when(m.isNull(), F.lit("bulk envelope is not a JSON object"))
+             .when(F.exists(F.array(*strings), lambda x: x.isNull()),
+                   F.lit("bulk envelope needs string name, doc_format and doc"))
+             .when(~fmt.isin(*BULK_FORMATS), F.concat(F.lit("unsupported bulk format: "), fmt)))
+    good = parts.select(*DOC_COLUMNS, F.col("_e.pos").alias("part_no"),
+                        _envelope_text(raw["name"]).alias("name"), fmt.alias("part_format"),
+                        _envelope_text(raw["doc"]).alias("doc"), error.alias("error"))
+    return good.unionByName(bad_doc)
+
+
+def unpack_bulk_documents(envelopes: DataFrame) -> DataFrame:
+    """Contract view of :func:`bulk_envelopes`."""
+    return envelopes.select("batch_id", "doc_name", "part_no", "name",
+                            F.col("part_format").alias("doc_format"), "doc", "error")
+
+
+def embedded_documents(envelopes: DataFrame) -> DataFrame:
+    """Valid envelopes as ordinary documents of the bulk document's batch.
+
+    An embedded document is named ``<bulk name>/<part_no>:<name>`` so its rows
+    stay unique and trace back to the envelope (``bulk_name``).
+    """
+    return (envelopes.filter(F.col("error").isNull())
+            .select(*[F.concat(F.col("doc_name"), F.lit("/"), F.col("part_no").cast("string"), F.lit(":"),
+                               F.col("name")).alias("doc_name") if c == "doc_name"
+                      else F.col("part_format").alias("doc_format") if c == "doc_format"
+                      else F.col(c) for c in DOC_COLUMNS],
+                    F.col("doc").alias("body"), F.col("doc_name").alias("bulk_name")))
