@@ -60,3 +60,18 @@ def same_rows(spark_rows, sql_rows) -> bool:
     a = sorted((normalize(tuple(r)) for r in spark_rows), key=repr)
     b = sorted((normalize(tuple(r)) for r in sql_rows), key=repr)
     return a == b
+
+
+DOC_SCHEMA = ("batch_id BIGINT, doc_name STRING, doc_format STRING, project_id STRING, role STRING, "
+              "is_dry_run BOOLEAN, submitter STRING, received_ts TIMESTAMP, body STRING")
+
+
+def make_docs(spark, docs):
+    """Submitted documents from (batch_id, doc_name, doc_format, body) tuples.
+
+    The bodies are made up for the tests; project, role and submitter are fixed.
+    """
+    import datetime as dt
+    ts = dt.datetime(2024, 1, 1)
+    return spark.createDataFrame(
+        [(b, n, f, "P-ONE", "create", False, "tester", ts, body) for b, n, f, body in docs], DOC_SCHEMA)
