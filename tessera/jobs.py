@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import (batches, catalog, delimited, export, files, graph, lifecycle, merge, requests,
                                validation)
-from tessera.plans import search_documents
+from tessera.plans import search_documents, submissions
 from tessera.sinks import graph_tables
 from tessera.sources import documents, xml
+from tessera.session import ensure_checkpoint_dir
 from tessera.sources.tables import Store
 
 HOT_PROJECT = "KESTREL-LUNG"
@@ -456,3 +457,58 @@ def write_graph_tables(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     return graph_tables.write_graph_tables(spark, s.graph_nodes, s.graph_edges, s.dictionary,
                                            graph_tables.output_folder(spark))
+
+
+# ------------------------------------------------------------- submissions
+
+class _Submission:
+    """The shared stages of one submission run over a store folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        s = self.store = Store(spark, root)
+        self.docs = submissions.submission_documents(s.submitted_docs)
+        # Every validator reads the staged entities: parse once, then cut the
+        # lineage in reliable storage so later plans start from the result.
+        ensure_checkpoint_dir(spark)
+        self.entities = submissions.staged_entities(self.docs, s.dictionary).checkpoint()
+        self.findings = submissions.entity_findings(self.entities, s.graph_nodes, s.dictionary, s.projects,
+                                                    s.file_index).checkpoint()
+        self.report = submissions.entity_report(self.entities, self.findings, s.graph_nodes)
+        self.errors = submissions.batch_errors(s.submitted_docs, self.docs, self.entities, s.projects)
+
+
+def entity_report(spark: SparkSession, root: str) -> DataFrame:
+    return _Submission(spark, root).report
+
+
+def batch_summary(spark: SparkSession, root: str) -> DataFrame:
+    return _summary(_Submission(spark, root))
+
+
+def bulk_summary(spark: SparkSession, root: str) -> DataFrame:
+    run = _Submission(spark, root)
+    return submissions.bulk_summary(run.store.submitted_docs, run.docs, run.entities, run.report)
+
+
+def _summary(run: _Submission) -> DataFrame:
+    return submissions.batch_summary(run.store.submitted_docs, run.report, run.errors)
+
+
+def apply_batches(spark: SparkSession, root: str) -> DataFrame:
+    run = _Submission(spark, root)
+    s = run.store
+    return submissions.committed_nodes(run.entities, _summary(run).checkpoint(), s.graph_nodes, s.dictionary)
+
+
+def ingest_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Whole submission run: writes the committed nodes, edges and batch-log rows
+    to a fresh output folder and returns every batch's outcome."""
+    run = _Submission(spark, root)
+    s = run.store
+    summary = _summary(run).checkpoint()
+    return submissions.write_run(
+        spark, graph_tables.output_folder(spark, "ingest"), summary,
+        submissions.committed_nodes(run.entities, summary, s.graph_nodes, s.dictionary),
+        submissions.committed_edges(run.entities, summary, s.graph_nodes, s.graph_edges, s.dictionary,
+                                    s.projects),
+        submissions.batch_log_rows(summary, s.submitted_docs))

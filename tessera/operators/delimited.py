@@ -147,3 +147,88 @@ def check_unknown_keys_delimited(routed: DataFrame, dictionary: DataFrame) -> Da
     return (unknown_keys_delimited(routed, dictionary)
             .select(*ROW_KEY, F.lit("delimited").alias("source"), "name",
                     F.lit("INVALID_PROPERTY").alias("error_type")).distinct())
+
+
+# ------------------------------------------------------------ staged entities
+
+def _cell_json(text: F.Column, types: F.Column) -> F.Column:
+    """JSON text of one property cell, typed leniently by ``types`` (data_type,
+    item_type); a value that fails its type, or a key the dictionary does not
+    know, stays a JSON string so validation reports it.  NULL cells are JSON null."""
+    t, dt, it = text, types["data_type"], types["item_type"]
+    scalar = (F.when((dt == "boolean") & F.lower(t).isin("true", "false"), F.lower(t))
+              .when((dt == "integer") & t.rlike(INTEGER_TEXT), t.try_cast("decimal(38,0)").cast("string"))
+              .when((dt == "number") & t.rlike(NUMBER_TEXT), _number_json(t)))
+
+    def item(x):
+        d = x.try_cast("double")
+        return (F.when(it == "integer", F.when(x.rlike(NUMBER_TEXT), d.try_cast("bigint").cast("string")))
+                .when(it == "number", F.when(x.rlike(NUMBER_TEXT), d.cast("string")))
+                .when(it == "boolean", F.when(F.lower(x).isin(*TRUE_WORDS), "true").otherwise("false"))
+                .otherwise(_json_string(x)))
+
+    items = F.transform(F.transform(F.split(t, ",", -1), lambda x: _trim(x)), item)
+    array = F.when(F.forall(items, lambda x: x.isNotNull()),
+                   F.concat(F.lit("["), F.array_join(items, ","), F.lit("]")))
+    return (F.when(t.isNull(), F.lit("null"))
+            .when(dt == "array", F.coalesce(array, _json_string(t)))
+            .otherwise(F.coalesce(scalar, _json_string(t))))
+
+
+def _link_slot(key: F.Column) -> F.Column:
+    return F.substring_index(key, ".", 1)
+
+
+def _link_name(slot: F.Column) -> F.Column:
+    return F.regexp_replace(slot, r"#\d+$", "")
+
+
+def delimited_entities(routed: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Kept delimited rows in the staged-entity shape of JSON documents.
+
+    ``fields`` becomes MAP<STRING, VARIANT>: property cells typed leniently
+    (explicit NULL cells are JSON null, absent cells stay absent) and each link
+    an array of reference objects.  The columns of one link slot (``link.prop``
+    or ``link#n.prop``) are split on ``,`` (TSV) or ``#`` (CSV) and zipped by
+    position into objects; slots of the same link are concatenated.  The
+    per-label type map is one broadcast row per label, so the conversion is a
+    per-row projection with no shuffle.
+    """
+    types = bounded_broadcast(
+        dd.clean(dictionary).filter(F.col("kind") == "property").groupBy("label")
+        .agg(F.map_from_entries(F.collect_list(F.struct(
+            "name", F.struct("data_type", F.col("item_type").cast("string").alias("item_type"))))).alias("_types")))
+    rows = routed.filter(~F.col("dropped")).join(types, "label", "left")
+    entries = F.map_entries("fields")
+    linked = F.filter(entries, lambda e: e["key"].contains("."))
+    slots = F.array_distinct(F.transform(linked, lambda e: _link_slot(e["key"])))
+    links = F.array_distinct(F.transform(slots, _link_name))
+    sep = F.when(F.lower("doc_format") == "csv", F.lit("#")).otherwise(F.lit(","))
+
+    def objects_of(slot):
+        cols = F.filter(linked, lambda e: (_link_slot(e["key"]) == slot) & e["value"].isNotNull())
+        vals = F.transform(cols, lambda c: F.struct(
+            F.substring(c["key"], F.length(slot) + 2, 1 << 20).alias("p"),
+            F.filter(F.transform(F.split(c["value"], sep, -1), lambda x: _trim(x)), lambda x: x != "").alias("vs")))
+        n = F.coalesce(F.array_max(F.transform(vals, lambda v: F.size(v["vs"]))), F.lit(0))
+        positions = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
+        return F.transform(positions, lambda i: F.map_from_entries(F.filter(
+            F.transform(vals, lambda v: F.struct(v["p"].alias("key"), F.element_at(v["vs"], i).alias("value"))),
+            lambda x: x["value"].isNotNull())))
+
+    link_json = F.transform(links, lambda name: F.struct(
+        name.alias("key"),
+        F.to_json(F.flatten(F.transform(F.filter(slots, lambda s: _link_name(s) == name), objects_of)))
+        .alias("json")))
+    plain = F.filter(entries, lambda e: ~e["key"].contains(".") & ~F.array_contains(links, e["key"]))
+    prop_json = F.transform(plain, lambda e: F.struct(
+        e["key"].alias("key"),
+        F.when(F.col("_types").isNull() | F.element_at(F.col("_types"), e["key"]).isNull(),
+               F.when(e["value"].isNull(), F.lit("null")).otherwise(_json_string(e["value"])))
+        .otherwise(_cell_json(e["value"], F.element_at(F.col("_types"), e["key"]))).alias("json")))
+    fields = F.map_from_entries(F.transform(F.concat(prop_json, link_json), lambda e: F.struct(
+        e["key"].alias("key"), F.parse_json(e["json"]).alias("value"))))
+    return rows.select(
+        "batch_id", "doc_name", "doc_format", "project_id", "role", "is_dry_run", "submitter", "received_ts",
+        "row_no", F.lit(None).cast("variant").alias("entity_v"), F.lit(True).alias("is_object"),
+        fields.alias("fields"), F.lit(None).cast("string").alias("error"), "label")

@@ -25,14 +25,14 @@ EDGES = "edges"
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def output_folder(spark: SparkSession) -> str:
+def output_folder(spark: SparkSession, kind: str = "graph-tables") -> str:
     """A new folder for this run's output under the configured output root.
 
     The root is ``tessera.output.dir`` when set, else the session's reliable
     checkpoint folder (a shared folder on a cluster).
     """
     base = spark.conf.get(OUTPUT_CONF, None) or ensure_checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/graph-tables-{uuid.uuid4().hex}"
+    return f"{base.rstrip('/')}/{kind}-{uuid.uuid4().hex}"
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
