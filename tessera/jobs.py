@@ -15,7 +15,6 @@ from tessera.operators import (batches, catalog, delimited, export, files, graph
 from tessera.plans import search_documents, submissions
 from tessera.sinks import graph_tables
 from tessera.sources import documents, xml
-from tessera.session import ensure_checkpoint_dir
 from tessera.sources.tables import Store
 
 HOT_PROJECT = "KESTREL-LUNG"
@@ -467,12 +466,9 @@ class _Submission:
     def __init__(self, spark: SparkSession, root: str):
         s = self.store = Store(spark, root)
         self.docs = submissions.submission_documents(s.submitted_docs)
-        # Every validator reads the staged entities: parse once, then cut the
-        # lineage in reliable storage so later plans start from the result.
-        ensure_checkpoint_dir(spark)
-        self.entities = submissions.staged_entities(self.docs, s.dictionary).checkpoint()
+        self.entities = submissions.staged_entities(self.docs, s.dictionary)
         self.findings = submissions.entity_findings(self.entities, s.graph_nodes, s.dictionary, s.projects,
-                                                    s.file_index).checkpoint()
+                                                    s.file_index)
         self.report = submissions.entity_report(self.entities, self.findings, s.graph_nodes)
         self.errors = submissions.batch_errors(s.submitted_docs, self.docs, self.entities, s.projects)
 

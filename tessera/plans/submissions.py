@@ -23,6 +23,7 @@ from tessera.functions.joins import bounded_broadcast
 from tessera.operators import delimited, files, merge, validation
 from tessera.operators.requests import REQUIRED_STATE
 from tessera.operators.validation import ENTITY_KEY, has_value
+from tessera.session import ensure_checkpoint_dir
 from tessera.sources import documents
 
 ERROR_TYPE = "struct<error_type:string,name:string,message:string>"
@@ -47,12 +48,17 @@ def staged_entities(docs: DataFrame, dictionary: DataFrame) -> DataFrame:
     JSON entities keep their parsed values; delimited rows are typed by the
     dictionary into the same MAP<STRING, VARIANT> shape, so every validator
     serves both.  Rejected JSON documents stay as rows with an ``error``.
+
+    Every validator reads this frame, so it is parsed once and checkpointed to
+    reliable storage: later plans start from the stored result instead of
+    repeating the parse (and its large expression tree) in every branch.
     """
     fmt = F.lower("doc_format")
     js = documents.json_entities(docs.filter(fmt == "json"))
     rows = documents.parse_delimited_documents(docs.filter(fmt.isin("tsv", "csv")))
     routed = delimited.route_by_type(delimited.normalize_rows(rows), dictionary)
-    return js.unionByName(delimited.delimited_entities(routed, dictionary))
+    ensure_checkpoint_dir(docs.sparkSession)
+    return js.unionByName(delimited.delimited_entities(routed, dictionary)).checkpoint()
 
 
 # --------------------------------------------------------------- findings
@@ -80,9 +86,13 @@ def missing_required_links(entities: DataFrame, dictionary: DataFrame) -> DataFr
 
 def entity_findings(entities: DataFrame, nodes: DataFrame, dictionary: DataFrame, projects: DataFrame,
                     file_index: DataFrame) -> DataFrame:
-    """Every error and warning of every entity: (entity key, finding, is_error)."""
-    lookups = validation.lookup_nodes(entities, nodes)
-    resolved = validation.resolve_links(entities, nodes, dictionary, projects)
+    """Every error and warning of every entity: (entity key, finding, is_error).
+
+    Lookups and link resolutions feed several checks, so each is computed once
+    and checkpointed; so is the result.
+    """
+    lookups = validation.lookup_nodes(entities, nodes).checkpoint()
+    resolved = validation.resolve_links(entities, nodes, dictionary, projects).checkpoint()
     matches = files.match_files(files.file_entities(entities, dictionary), lookups, file_index)
     sysprops = merge.apply_system_properties(entities, lookups, nodes, dictionary)
     errors = [
@@ -117,7 +127,7 @@ def entity_findings(entities: DataFrame, nodes: DataFrame, dictionary: DataFrame
         out = out.unionByName(e.withColumn("is_error", F.lit(True)))
     for w in warnings:
         out = out.unionByName(w.withColumn("is_error", F.lit(False)))
-    return out
+    return out.checkpoint()
 
 
 def batch_errors(submitted_docs: DataFrame, docs: DataFrame, entities: DataFrame,
