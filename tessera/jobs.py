@@ -508,3 +508,13 @@ def ingest_submissions(spark: SparkSession, root: str) -> DataFrame:
         submissions.committed_edges(run.entities, summary, s.graph_nodes, s.graph_edges, s.dictionary,
                                     s.projects),
         submissions.batch_log_rows(summary, s.submitted_docs))
+
+
+def shred_biospecimen_xml(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return xml.shred_biospecimen_xml(documents.documents_of_format(s.submitted_docs, "xml"))
+
+
+def xml_link_attributes(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return xml.xml_link_attributes(documents.documents_of_format(s.submitted_docs, "xml"))
