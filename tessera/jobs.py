@@ -316,6 +316,11 @@ def match_files(spark: SparkSession, root: str) -> DataFrame:
                                                     "exists")
 
 
+def reconcile_file_ids(spark: SparkSession, root: str) -> DataFrame:
+    s = Store(spark, root)
+    return files.reconcile_file_ids(_file_matches(s), validation.assign_entity_ids(_json_entities(s), s.graph_nodes))
+
+
 def check_file_checksums(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     return files.check_file_checksums(_file_matches(s), s.file_index)
@@ -493,7 +498,8 @@ def _summary(run: _Submission) -> DataFrame:
 def apply_batches(spark: SparkSession, root: str) -> DataFrame:
     run = _Submission(spark, root)
     s = run.store
-    return submissions.committed_nodes(run.entities, _summary(run).checkpoint(), s.graph_nodes, s.dictionary)
+    inputs = submissions.CommitInputs(run.entities, _summary(run).checkpoint(), s.graph_nodes)
+    return submissions.committed_nodes(inputs, s.graph_nodes, s.dictionary)
 
 
 def ingest_submissions(spark: SparkSession, root: str) -> DataFrame:
@@ -502,11 +508,11 @@ def ingest_submissions(spark: SparkSession, root: str) -> DataFrame:
     run = _Submission(spark, root)
     s = run.store
     summary = _summary(run).checkpoint()
+    inputs = submissions.CommitInputs(run.entities, summary, s.graph_nodes)
     return submissions.write_run(
         spark, graph_tables.output_folder(spark, "ingest"), summary,
-        submissions.committed_nodes(run.entities, summary, s.graph_nodes, s.dictionary),
-        submissions.committed_edges(run.entities, summary, s.graph_nodes, s.graph_edges, s.dictionary,
-                                    s.projects),
+        submissions.committed_nodes(inputs, s.graph_nodes, s.dictionary),
+        submissions.committed_edges(inputs, s.graph_nodes, s.graph_edges, s.dictionary, s.projects),
         submissions.batch_log_rows(summary, s.submitted_docs))
 
 

@@ -317,3 +317,32 @@ def apply_file_actions(file_actions: DataFrame, nodes: DataFrame, file_index: Da
     acts = file_actions.dropDuplicates(["action_id"]).select("did", "ts", "action_id", "action", "url")
     dids = acts.select("did").distinct()
     return replay_actions(acts, initial_file_states(nodes, file_index, dids, dictionary))
+
+
+def reconcile_file_ids(matches: DataFrame, ids: DataFrame) -> DataFrame:
+    """The index id each submitted file entity ends up with, and id conflicts.
+
+    On create a supplied object id is used as given; otherwise a record with
+    the same checksum and size is reused, else a new record takes the
+    entity's stable id.  On update the stored entity's id is the record id; a
+    different object id, or a checksum match on another record, is a conflict.
+    ``source`` says where the id came from.
+    """
+    key = ["batch_id", "doc_name", "row_no"]
+    m = matches.join(ids.select(*key, F.col("node_id").alias("_new_id")), key, "left")
+    given = F.col("has_object_id") & F.col("object_id").isNotNull()
+    create = F.col("role") == "create"
+    stored = F.coalesce(F.col("entity_id"), F.col("_match"))
+    did = (F.when(create, F.when(given, F.col("object_id")).otherwise(F.coalesce("hash_did", "_new_id")))
+           .otherwise(F.coalesce(stored, F.when(given, F.col("object_id")), F.col("hash_did"), F.col("_new_id"))))
+    source = (F.when(create, F.when(given, "object_id").when(F.col("hash_did").isNotNull(), "checksum")
+                     .otherwise("new"))
+              .otherwise(F.when(stored.isNotNull(), "stored_id").when(given, "object_id")
+                         .when(F.col("hash_did").isNotNull(), "checksum").otherwise("new")))
+    conflict = (F.when(~create & given & stored.isNotNull() & (F.col("object_id") != stored),
+                       F.lit("object id differs from the stored id"))
+                .when(~create & stored.isNotNull() & F.col("hash_did").isNotNull() & (F.col("hash_did") != stored)
+                      & F.col("id_did").isNull(), F.lit("checksum and size match another record"))
+                .when(create & given & F.col("hash_did").isNotNull() & (F.col("hash_did") != F.col("object_id"))
+                      & F.col("id_did").isNull(), F.lit("checksum and size match another record")))
+    return m.select(*key, "role", "label", did.alias("did"), source.alias("source"), conflict.alias("conflict"))

@@ -63,8 +63,12 @@ def staged_entities(docs: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- findings
 
+def _as_col(v) -> F.Column:
+    return v if isinstance(v, F.Column) else F.lit(v)
+
+
 def _finding(df: DataFrame, error_type, name=None, message=None) -> DataFrame:
-    as_col = lambda v: v if isinstance(v, F.Column) else F.lit(v)
+    as_col = _as_col
     return df.select(*ENTITY_KEY, F.struct(
         as_col(error_type).cast("string").alias("error_type"),
         as_col(name).cast("string").alias("name"),
@@ -265,8 +269,24 @@ def _stored_properties(dictionary: DataFrame) -> DataFrame:
         .groupBy("label").agg(F.collect_set("name").alias("_names")))
 
 
-def committed_nodes(entities: DataFrame, summary: DataFrame, nodes: DataFrame,
-                    dictionary: DataFrame) -> DataFrame:
+class CommitInputs:
+    """Entities of the accepted batches with their ids, stored matches and
+    refused inserts, each computed once and checkpointed for the node and edge
+    merges that both read them."""
+
+    def __init__(self, entities: DataFrame, summary: DataFrame, nodes: DataFrame):
+        self.entities = entities.join(accepted_batches(summary), "batch_id", "left_semi").checkpoint()
+        self.ids = validation.assign_entity_ids(self.entities, nodes).checkpoint()
+        self.lookups = validation.lookup_nodes(self.entities, nodes).checkpoint()
+        self.refused = merge.refused_inserts(self.entities, nodes).select(*ENTITY_KEY).checkpoint()
+
+    def creates(self) -> DataFrame:
+        """Create-batch entities that are inserted, with their node id."""
+        return (validation.entity_rows(self.entities).filter(F.col("role") == "create")
+                .join(self.refused, ENTITY_KEY, "left_anti").join(self.ids, ENTITY_KEY))
+
+
+def committed_nodes(inputs: CommitInputs, nodes: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Node rows written by the accepted batches, one per node.
 
     Create batches insert their entities (an entity whose key an earlier
@@ -274,20 +294,14 @@ def committed_nodes(entities: DataFrame, summary: DataFrame, nodes: DataFrame,
     batch, document and row order and create the unmatched ones.  ``change``
     says which.
     """
-    acc = entities.join(accepted_batches(summary), "batch_id", "left_semi")
-    ids = validation.assign_entity_ids(acc, nodes)
-    refused = merge.refused_inserts(acc, nodes).select(*ENTITY_KEY)
-    creates = (validation.entity_rows(acc).filter(F.col("role") == "create")
-               .join(refused, ENTITY_KEY, "left_anti").join(ids, ENTITY_KEY)
-               .join(_stored_properties(dictionary), "label", "left"))
+    creates = inputs.creates().join(_stored_properties(dictionary), "label", "left")
     kept = F.map_filter("fields", lambda k, v: F.coalesce(F.array_contains(F.col("_names"), k), F.lit(False))
                         & ~F.is_variant_null(v))
     inserted = creates.select(
         "node_id", "label", "project_id", documents.field_string("submitter_id").alias("submitter_id"),
         F.lit("validated").alias("state"), F.to_json(kept).alias("props"), "batch_id",
         F.lit("created").alias("change"))
-    lookups = validation.lookup_nodes(acc, nodes)
-    targets = merge.patch_targets(acc, lookups, ids, nodes)
+    targets = merge.patch_targets(inputs.entities, inputs.lookups, inputs.ids, nodes)
     last_batch = targets.groupBy(F.col("target_id").alias("node_id")).agg(F.max("batch_id").alias("batch_id"))
     patched = (merge.upsert_entities(targets, nodes, dictionary).join(last_batch, "node_id")
                .join(nodes.select("node_id", F.lit(True).alias("_stored")), "node_id", "left")
@@ -295,22 +309,18 @@ def committed_nodes(entities: DataFrame, summary: DataFrame, nodes: DataFrame,
     return inserted.unionByName(patched)
 
 
-def committed_edges(entities: DataFrame, summary: DataFrame, nodes: DataFrame, edges: DataFrame,
-                    dictionary: DataFrame, projects: DataFrame) -> DataFrame:
+def committed_edges(inputs: CommitInputs, nodes: DataFrame, edges: DataFrame, dictionary: DataFrame,
+                    projects: DataFrame) -> DataFrame:
     """Edges of the nodes the accepted batches write.
 
     Created entities link to every resolved parent; updated nodes keep their
     stored links, gain the new ones, and lose a link name set to JSON null.
     """
-    acc = entities.join(accepted_batches(summary), "batch_id", "left_semi")
-    ids = validation.assign_entity_ids(acc, nodes)
-    resolved = validation.resolve_links(acc, nodes, dictionary, projects).filter(F.col("dst_id").isNotNull())
-    creates = (validation.entity_rows(acc).filter(F.col("role") == "create")
-               .join(merge.refused_inserts(acc, nodes).select(*ENTITY_KEY), ENTITY_KEY, "left_anti")
-               .join(ids, ENTITY_KEY).select(*ENTITY_KEY, F.col("node_id").alias("src_id")))
-    created = creates.join(resolved, ENTITY_KEY).select("src_id", "link_name", "dst_id")
-    lookups = validation.lookup_nodes(acc, nodes)
-    updated = merge.merge_links(acc, lookups, resolved, edges, dictionary)
+    resolved = (validation.resolve_links(inputs.entities, nodes, dictionary, projects)
+                .filter(F.col("dst_id").isNotNull()).checkpoint())
+    created = (inputs.creates().select(*ENTITY_KEY, F.col("node_id").alias("src_id"))
+               .join(resolved, ENTITY_KEY).select("src_id", "link_name", "dst_id"))
+    updated = merge.merge_links(inputs.entities, inputs.lookups, resolved, edges, dictionary)
     return created.unionByName(updated).distinct()
 
 

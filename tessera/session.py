@@ -7,13 +7,21 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+LOCAL_DRIVER_MEMORY = "8g"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "tessera") -> SparkSession:
-    """A session tuned for these jobs: AQE on, UTC clock, no web UI."""
+    """A session tuned for these jobs: AQE on, UTC clock, no web UI.
+
+    A local session also gets a larger driver heap (it runs the executors
+    too); on a cluster the submitting environment sizes the driver.
+    """
+    builder = SparkSession.builder
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
