@@ -353,3 +353,18 @@ def write_run(spark, folder: str, summary: DataFrame, nodes: DataFrame, edges: D
     state = spark.read.parquet(f"{folder}/batch_log").select("batch_id", "state")
     return (summary.join(state, "batch_id").join(per_batch, "batch_id", "left")
             .fillna(0, ["nodes_created", "nodes_updated"]))
+
+
+def batch_outcomes(submitted_docs: DataFrame, nodes: DataFrame, dictionary: DataFrame, projects: DataFrame,
+                   file_index: DataFrame) -> DataFrame:
+    """:func:`batch_summary` of the given documents, from staging to report.
+
+    A batch's outcome depends only on its own documents and the stored
+    graph, so running this on any set of whole batches gives each of them
+    the outcome a run over all documents gives.
+    """
+    docs = submission_documents(submitted_docs)
+    entities = staged_entities(docs, dictionary)
+    findings = entity_findings(entities, nodes, dictionary, projects, file_index)
+    report = entity_report(entities, findings, nodes)
+    return batch_summary(submitted_docs, report, batch_errors(submitted_docs, docs, entities, projects))
