@@ -36,39 +36,35 @@ def find_paths(catalog: DataFrame, links: DataFrame, start: str, end: str,
     """
     spark = catalog.sparkSession
     s_id, e_id = _table_id(catalog, start), _table_id(catalog, end)
-    edges = links.select(F.col("prev_node").alias("last"), F.col("next_node").alias("nxt")).distinct()
+    # Every round is materialized, so each emptiness check reads one small
+    # stored frame instead of recomputing all earlier rounds.
+    edges = cut_lineage(links.select(F.col("prev_node").alias("last"), F.col("next_node").alias("nxt"))
+                        .distinct())
     # Tables that reach the end (reverse reachability), so dead branches are never extended.
     reach = spark.createDataFrame([(e_id,)], "node int")
     frontier = reach
-    rounds = 0
     while True:
-        rounds += 1
-        step = (frontier.join(edges, F.col("node") == F.col("nxt")).select(F.col("last").alias("node"))
-                .distinct().join(reach, "node", "left_anti"))
+        step = cut_lineage(frontier.join(edges, F.col("node") == F.col("nxt")).select(F.col("last").alias("node"))
+                           .distinct().join(reach, "node", "left_anti"))
         if step.isEmpty():
             break
-        # The table graph is configuration-sized: cutting lineage every few rounds is enough.
-        if rounds % 4 == 0:
-            step = cut_lineage(step)
-        reach = reach.unionByName(step)
+        reach = cut_lineage(reach.unionByName(step))
         frontier = step
-    useful = edges.join(reach.withColumnRenamed("node", "nxt"), "nxt", "left_semi")
+    useful = cut_lineage(edges.join(reach.withColumnRenamed("node", "nxt"), "nxt", "left_semi"))
     paths = spark.createDataFrame([([s_id], s_id)], "path array<int>, last int")
     done = None
     n_edges = 0
     while True:
         n_edges += 1
-        grown = (paths.join(useful, "last")
-                 .filter(~F.array_contains("path", F.col("nxt")))
-                 .select(F.concat("path", F.array("nxt")).alias("path"), F.col("nxt").alias("last")))
-        if n_edges % 4 == 0:
-            grown = cut_lineage(grown)
+        grown = cut_lineage(paths.join(useful, "last")
+                            .filter(~F.array_contains("path", F.col("nxt")))
+                            .select(F.concat("path", F.array("nxt")).alias("path"), F.col("nxt").alias("last")))
         if grown.isEmpty():
             break
         finished = grown.filter(F.col("last") == e_id).select("path")
         if n_edges > max_edges and not finished.isEmpty():
             raise RuntimeError(f"a path from {start} to {end} is longer than {max_edges} edges")
-        done = finished if done is None else done.unionByName(finished)
+        done = finished if done is None else cut_lineage(done.unionByName(finished))
         paths = grown.filter(F.col("last") != e_id)
     if done is None:
         return spark.createDataFrame([], "path array<int>")
