@@ -338,3 +338,23 @@ def check_link_scope(resolved: DataFrame, entities: DataFrame, nodes: DataFrame,
                    & (F.col("_prj_of_node") != F.col("doc_project")), "INVALID_LINK"))
     return (j.select(*ENTITY_KEY, "link_name", "dst_id", etype.alias("error_type"))
             .filter(F.col("error_type").isNotNull()).distinct())
+
+
+# ---------------------------------------------------------------- allow-list
+
+def check_allowlist(entities: DataFrame, nodes: DataFrame, registry: DataFrame,
+                    label: str = "case") -> DataFrame:
+    """NOT_FOUND for new entities of ``label`` absent from a subject registry.
+
+    An entity is new when no stored entity matches it.  The registry holds
+    (project_id, submitter_id) of allowed subjects and is compared
+    case-insensitively on the key.  It can be as large as the graph, so the
+    comparison is an anti-join left to the planner rather than a broadcast.
+    """
+    e = with_probe(entities).filter((F.col("label") == label) & F.col("probe_key").isNotNull())
+    fresh = (e.join(lookup_nodes(entities, nodes).filter(F.col("match_count") == 0).select(*ENTITY_KEY),
+                    ENTITY_KEY, "left_semi"))
+    allowed = registry.select("project_id", F.lower("submitter_id").alias("probe_key")).distinct()
+    return (fresh.join(allowed, ["project_id", "probe_key"], "left_anti")
+            .select(*ENTITY_KEY, "project_id", F.col("probe_sid").alias("submitter_id"),
+                    F.lit("NOT_FOUND").alias("error_type")))

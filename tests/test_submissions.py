@@ -114,3 +114,17 @@ def test_unknown_row_types_are_dropped(spark, small_root):
     rows = documents.parse_delimited_documents(docs)
     routed = delimited.route_by_type(delimited.normalize_rows(rows), s.dictionary)
     assert delimited.delimited_entities(routed, s.dictionary).count() == 0
+
+
+def test_allowlist_refuses_unregistered_new_cases(spark, run):
+    s = run["store"]
+    from tessera.operators import validation
+    registry = spark.createDataFrame([(LUNG, "T-CASE-1")], "project_id STRING, submitter_id STRING")
+    # The registry is per project: batch 4 submits the same case to another project.
+    assert [r.batch_id for r in validation.check_allowlist(run["entities"], s.graph_nodes, registry).collect()] == [4]
+    empty = spark.createDataFrame([], "project_id STRING, submitter_id STRING")
+    refused = validation.check_allowlist(run["entities"], s.graph_nodes, empty).collect()
+    # t-case-1 is submitted in batches 1, 4 and inside the bulk document of batch 5.
+    assert {r.submitter_id for r in refused} == {"t-case-1"}
+    assert {r.batch_id for r in refused} == {1, 4, 5}
+    assert {r.error_type for r in refused} == {"NOT_FOUND"}
