@@ -1,0 +1,205 @@
+"""Clinical XML documents: one record per record type per document.
+
+A record type names a main root element, optional additional root elements,
+and the properties it reads from the direct children of those roots.  Across
+the main roots and then the additional roots (each in document order) the last
+non-null value of a property wins; a property found nowhere takes its default,
+else stays null.  Each record gets a version-5 id derived from a field of the
+main root, a submitter id made from another field plus a suffix, and a link to
+its parent by the lower-cased text of a third field.
+
+The document is walked once by a small Arrow-batched helper that lists the
+root elements and their leaf children; the choice of winners, typing and
+record assembly are Spark aggregations per (document, record type).
+"""
+
+from __future__ import annotations
+
+import sys
+from dataclasses import dataclass, field
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tessera.functions import ids as idf
+from tessera.sources.xml import FLOAT_TEXT, INT_TEXT, _json_string, _local, _root, _text
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@dataclass(frozen=True)
+class ClinicalRecord:
+    """Mapping of one clinical record type."""
+
+    label: str
+    root: str
+    additional_roots: tuple[str, ...]
+    id_namespace: str
+    id_field: str
+    submitter_field: str
+    submitter_suffix: str
+    link_name: str
+    link_field: str
+    # property -> (element local name, type, default)
+    properties: dict[str, tuple[str, str, str | None]] = field(default_factory=dict)
+
+
+# Record types read from clinical patient documents (namespaces are this library's own).
+CLINICAL_RECORDS = (
+    ClinicalRecord(
+        label="demographic", root="patient", additional_roots=("follow_up",),
+        id_namespace="0c3f8a52-7d1e-5b64-9a2f-1e4d6c8b0a71", id_field="bcr_patient_uuid",
+        submitter_field="bcr_patient_barcode", submitter_suffix="-demographic",
+        link_name="cases", link_field="bcr_patient_uuid",
+        properties={"gender": ("gender", "lower_str", None),
+                    "race": ("race", "lower_str", "not reported"),
+                    "ethnicity": ("ethnicity", "lower_str", "not reported"),
+                    "year_of_birth": ("year_of_birth", "int", None),
+                    "year_of_death": ("year_of_death", "int", None)}),
+    ClinicalRecord(
+        label="diagnosis", root="patient", additional_roots=("follow_up",),
+        id_namespace="5a9e2c17-3b84-5f06-8d41-7c2b9e0f3a65", id_field="bcr_patient_uuid",
+        submitter_field="bcr_patient_barcode", submitter_suffix="-diagnosis",
+        link_name="cases", link_field="bcr_patient_uuid",
+        properties={"primary_diagnosis": ("primary_diagnosis", "str", None),
+                    "morphology": ("morphology", "str", None),
+                    "tumor_stage": ("tumor_stage", "str", None),
+                    "tumor_grade": ("tumor_grade", "str", None),
+                    "vital_status": ("vital_status", "str", None),
+                    "age_at_diagnosis": ("age_at_diagnosis", "int", None),
+                    "days_to_last_follow_up": ("days_to_last_follow_up", "float", None),
+                    "days_to_death": ("days_to_death", "float", None)}),
+)
+
+ROOT_FIELDS = T.ArrayType(T.StructType([
+    T.StructField("root", T.StringType()),
+    T.StructField("root_pos", T.IntegerType()),
+    T.StructField("field", T.StringType()),
+    T.StructField("n", T.IntegerType()),
+    T.StructField("text", T.StringType()),
+]))
+
+
+def _root_fields(body: str, roots: frozenset):
+    """(root name, root position, leaf child, count of that child, text) per root
+    element; a root without leaf children gives one row with NULL field."""
+    doc = _root(body)
+    if doc is None:
+        return None
+    out = []
+    pos = 0
+    for el in doc.iter():
+        name = _local(el.tag)
+        if name not in roots:
+            continue
+        pos += 1
+        leaves: dict[str, list] = {}
+        for c in el:
+            if len(c) == 0:
+                leaves.setdefault(_local(c.tag), []).append(_text(c))
+        if not leaves:
+            out.append({"root": name, "root_pos": pos, "field": None, "n": 0, "text": None})
+        for f, texts in leaves.items():
+            out.append({"root": name, "root_pos": pos, "field": f, "n": len(texts), "text": texts[-1]})
+    return out
+
+
+def _root_fields_udf(roots: frozenset):
+    @F.pandas_udf(ROOT_FIELDS)
+    def udf(body: pd.Series) -> pd.Series:
+        return pd.Series([_root_fields(b, roots) for b in body])
+    return udf
+
+
+def _strict(raw: F.Column, kind: F.Column) -> F.Column:
+    low = F.lower(raw)
+    return (F.when(raw.isNull(), F.lit(None).cast("string"))
+            .when(kind == "bool", F.when(low.isin("true", "yes"), "true").when(low.isin("false", "no"), "false"))
+            .when(kind == "int", F.when(raw.rlike(INT_TEXT), raw.try_cast("decimal(38,0)").cast("string")))
+            .when(kind == "float", F.when(raw.rlike(FLOAT_TEXT), raw.try_cast("double").cast("string")))
+            .when(kind == "lower_str", _json_string(low))
+            .otherwise(_json_string(raw)))
+
+
+def _first_main_value(field_name: str) -> F.Column:
+    """Text of ``field_name`` under the first main root that has it (aggregate)."""
+    hit = F.col("field") == field_name
+    return F.min_by(F.when(hit, F.col("text")), F.when(hit, F.col("root_pos")))
+
+
+def _mapping_rows(records) -> list[tuple]:
+    rows = []
+    for r in records:
+        for order, root in enumerate((r.root, *r.additional_roots)):
+            for prop, (el, kind, default) in r.properties.items():
+                rows.append((r.label, root, order, prop, el, kind, default))
+    return rows
+
+
+def extract_clinical_xml(docs: DataFrame, records=CLINICAL_RECORDS) -> DataFrame:
+    """One row per (document, record type): id, submitter id, typed properties
+    (JSON object), parent link and errors.
+
+    Errors: a missing main root (the record is still listed, with NULL id),
+    a property element repeated under one root, and a value failing its type;
+    both kinds of value are left out, so an earlier valid value can still win.
+    """
+    spark = docs.sparkSession
+    roots = frozenset(x for r in records for x in (r.root, *r.additional_roots))
+    occ = docs.select("batch_id", "doc_name", "project_id",
+                      F.explode(_root_fields_udf(roots)("body")).alias("o")).select(
+        "batch_id", "doc_name", "project_id", "o.*")
+    # The mapping is configuration: a few rows per record type.
+    mapping = F.broadcast(spark.createDataFrame(
+        _mapping_rows(records),
+        "label string, root string, root_order int, prop string, field string, kind string, default string"))
+    cells = occ.join(mapping, ["root", "field"]).withColumn("json", _strict(F.col("text"), F.col("kind")))
+    order = F.struct("root_order", "root_pos")
+    # A property element repeated under one root is ambiguous: reported, never used.
+    winners = (cells.filter(F.col("json").isNotNull() & (F.col("n") == 1))
+               .groupBy("batch_id", "doc_name", "label", "prop").agg(F.max_by("json", order).alias("json")))
+    problems = cells.filter((F.col("n") > 1) | (F.col("text").isNotNull() & F.col("json").isNull())).select(
+        "batch_id", "doc_name", "label",
+        F.when(F.col("n") > 1, F.concat(F.lit("more than one "), F.col("field")))
+        .otherwise(F.concat(F.col("prop"), F.lit(": "), F.col("text"))).alias("error"))
+    main = {r.label: r for r in records}
+    heads = []
+    for r in records:
+        m = occ.filter(F.col("root") == r.root)
+        first = _first_main_value
+        heads.append(m.groupBy("batch_id", "doc_name").agg(
+            first(r.id_field).alias("_id_text"), first(r.submitter_field).alias("_sid_text"),
+            first(r.link_field).alias("_link_text")).select(
+            "batch_id", "doc_name", F.lit(r.label).alias("label"),
+            idf.uuid5(r.id_namespace, F.col("_id_text")).alias("id"),
+            F.concat(F.col("_sid_text"), F.lit(r.submitter_suffix)).alias("submitter_id"),
+            F.lit(r.link_name).alias("link_name"), F.lower(F.col("_link_text")).alias("parent_id")))
+    head = heads[0]
+    for h in heads[1:]:
+        head = head.unionByName(h)
+    every = docs.select("batch_id", "doc_name", "project_id").distinct().select(
+        "batch_id", "doc_name", "project_id", F.explode(F.array(*[F.lit(r.label) for r in records])).alias("label"))
+    props = (every.join(F.broadcast(spark.createDataFrame(
+        [(r.label, p, d) for r in records for p, (_, _, d) in r.properties.items()],
+        "label string, prop string, default string")), "label")
+        .join(winners, ["batch_id", "doc_name", "label", "prop"], "left")
+        .withColumn("json", F.coalesce(F.col("json"), _json_string(F.col("default")), F.lit("null")))
+        .groupBy("batch_id", "doc_name", "label")
+        .agg(F.array_sort(F.collect_list(F.struct("prop", "json"))).alias("_kv")))
+    props_json = F.concat(F.lit("{"), F.array_join(F.transform(
+        F.col("_kv"), lambda e: F.concat(_json_string(e["prop"]), F.lit(":"), e["json"])), ","), F.lit("}"))
+    errs = problems.groupBy("batch_id", "doc_name", "label").agg(
+        F.array_sort(F.collect_set("error")).alias("_errs"))
+    out = (every.join(head, ["batch_id", "doc_name", "label"], "left")
+           .join(props, ["batch_id", "doc_name", "label"], "left")
+           .join(errs, ["batch_id", "doc_name", "label"], "left"))
+    missing_root = F.when(F.col("id").isNull(), F.array(F.concat(F.lit("missing root "), F.element_at(
+        F.create_map(*[x for r in main.values() for x in (F.lit(r.label), F.lit(r.root))]), F.col("label")))))
+    errors = F.array_sort(F.array_distinct(F.concat(
+        F.coalesce(F.col("_errs"), F.array().cast("array<string>")),
+        F.coalesce(missing_root, F.array().cast("array<string>")))))
+    return out.select("batch_id", "doc_name", "project_id", "label", "id", "submitter_id",
+                      props_json.alias("props"), "link_name", "parent_id", errors.alias("errors"))
