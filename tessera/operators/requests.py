@@ -23,7 +23,7 @@ def parse_requests(admin_requests: DataFrame) -> DataFrame:
     """Admin requests with the project id and the JSON body parsed once."""
     return admin_requests.select(
         "request_id", "ts", "action", "program", "project", "user_name", "body",
-        F.concat_ws("-", "program", "project").alias("project_id"),
+        F.concat("program", F.lit("-"), "project").alias("project_id"),
         F.try_parse_json("body").alias("body_v"))
 
 
