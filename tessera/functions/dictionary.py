@@ -45,10 +45,16 @@ def links(dictionary: DataFrame) -> DataFrame:
 
 
 def label_properties(dictionary: DataFrame, label: str) -> list[dict]:
-    """Property rows of one label, in dictionary order, read on the driver."""
-    rows = (clean(dictionary).filter((F.col("kind") == "property") & (F.col("label") == label))
-            .select("name", "data_type", "item_type", "required", "system", "default_value")
-            .collect())
+    """Property rows of one label, in dictionary order, read on the driver.
+
+    Order is the position of a field's first row in the dictionary table.
+    """
+    rows = (dictionary.withColumn("_pos", F.monotonically_increasing_id())
+            .filter((F.col("kind") == "property") & (F.col("label") == label))
+            .groupBy("name").agg(F.min_by(F.struct("data_type", "item_type", "required", "system",
+                                                   "default_value"), "_pos").alias("r"),
+                                 F.min("_pos").alias("_pos"))
+            .orderBy("_pos").select("name", "r.*").collect())
     return [r.asDict() for r in rows]
 
 

@@ -9,6 +9,7 @@ values the dashboards and exports use; call the operators directly for others.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import (batches, catalog, delimited, export, files, graph, lifecycle, merge, requests,
                                validation)
@@ -294,7 +295,7 @@ def split_array_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unpivot_links(spark: SparkSession, root: str) -> DataFrame:
-    return delimited.unpivot_links(_routed(Store(spark, root)))
+    return delimited.unpivot_links(_routed(Store(spark, root))).drop("label")
 
 
 def check_unknown_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -425,7 +426,11 @@ def change_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_entities(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
-    return merge.upsert_entities(_patch_targets(s), s.graph_nodes, s.dictionary)
+    out = merge.upsert_entities(_patch_targets(s), s.graph_nodes, s.dictionary)
+    stored = s.graph_nodes.select("node_id", F.lit("update").alias("action"))
+    return (out.join(stored, "node_id", "left")
+            .select("project_id", "label", "submitter_id", "props", "state",
+                    F.coalesce("action", F.lit("create")).alias("action")))
 
 
 # -------------------------------------------------------------------- xml

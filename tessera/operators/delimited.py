@@ -106,11 +106,12 @@ def split_array_cells(routed: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def unpivot_links(routed: DataFrame) -> DataFrame:
-    """Link columns (``link.prop``) as one reference per linked value.
+    """Link columns (``link.prop``) as one reference per distinct linked value.
 
-    TSV cells split on ``,`` and CSV cells on ``#``; blanks are dropped; a
-    ``#digits`` suffix on the link name is removed.  An empty link or property
-    name gives an error row.
+    TSV cells split on ``,`` and CSV cells on ``#``; pieces are trimmed and
+    empty pieces or the token ``null`` dropped; a ``#digits`` suffix on the
+    link name is removed.  An empty link or property name gives one row with
+    a NULL value and ``error`` true.
     """
     cells = (routed.filter(~F.col("dropped"))
              .select(*ROW_KEY, "doc_format", "label", F.explode("fields").alias("header", "text"))
@@ -118,15 +119,15 @@ def unpivot_links(routed: DataFrame) -> DataFrame:
     link = F.regexp_replace(F.substring_index("header", ".", 1), r"#\d+$", "")
     prop = F.expr("substring(header, instr(header, '.') + 1)")
     parts = F.when(F.lower("doc_format") == "csv", F.split("text", "#", -1)).otherwise(F.split("text", ",", -1))
-    bad = (link == "") | (prop == "")
     refs = cells.select(*ROW_KEY, "label", link.alias("link_name"), prop.alias("prop"), "text",
-                        parts.alias("_parts"), F.when(bad, F.lit("INVALID_LINK")).alias("error"))
-    good = (refs.filter(F.col("error").isNull() & F.col("text").isNotNull())
+                        parts.alias("_parts"), ((link == "") | (prop == "")).alias("error"))
+    good = (refs.filter(~F.col("error") & F.col("text").isNotNull())
             .select(*ROW_KEY, "label", "link_name", "prop", F.explode("_parts").alias("value"), "error")
-            .withColumn("value", _trim(F.col("value"))).filter(F.col("value") != ""))
-    errors = refs.filter(F.col("error").isNotNull()).select(
+            .withColumn("value", _trim(F.col("value")))
+            .filter((F.col("value") != "") & (F.col("value") != "null")))
+    errors = refs.filter(F.col("error")).select(
         *ROW_KEY, "label", "link_name", "prop", F.lit(None).cast("string").alias("value"), "error")
-    return good.unionByName(errors)
+    return good.unionByName(errors).distinct()
 
 
 def unknown_keys_delimited(routed: DataFrame, dictionary: DataFrame) -> DataFrame:
