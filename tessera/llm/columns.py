@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.textarrays import slices
+from tessera.session import ensure_checkpoint_dir
 
 HELD_OUT_PARTS = 5
 
@@ -36,3 +38,13 @@ def held_out(doc_id: str = "doc_id"):
     """Whether a row is kept back from learning: one in five, by the checksum of its id."""
     digits = F.coalesce(F.col(doc_id).cast("string"), F.lit(""))
     return F.crc32(digits.cast("binary")) % HELD_OUT_PARTS == 0
+
+
+def stored(table: DataFrame) -> DataFrame:
+    """`table` written as Parquet to the shared checkpoint folder and read back.
+
+    Cuts the lineage as a checkpoint does, and takes less space.
+    """
+    path = f"{ensure_checkpoint_dir(table.sparkSession)}/table-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
