@@ -7,8 +7,8 @@ Size, place of the first common shingle and the sizes of parts of the sets rule
 meet; the others are verified on their texts, once per pair.
 
 Only groups are wanted, not all links, and in a group of near-copies every pair meets. So each text
-is first verified against a single partner. What these links connect needs no further comparison;
-all pairs that still meet across different groups are then verified, whatever their number.
+is first verified against a few partners. What these links connect needs no further comparison; all
+pairs that still meet across different groups are then verified, whatever their number.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.columns import stored
+from tessera.llm.columns import small_batches, stored
 from tessera.llm.components import connected_components
 from tessera.llm.textarrays import LOWER, flat, mix, prefix_hashes, run_hashes, slices, span_hashes, words
 from tessera.sources.tables import read_table
@@ -29,6 +29,8 @@ NOT_SPACE = ~np.isin(np.arange(256), [32, *range(9, 14)])
 FREQUENT = 1 << 17
 #: Sets that share one shingle and are compared in one task; more are dealt to several tasks.
 TOGETHER = 200_000
+#: Partners that a set is verified against before all pairs that this leaves open are.
+PARTNERS = 2
 #: Parts of the hash range in which the sizes of two sets are compared.
 BANDS = 16
 #: Prefix entries that a task gathers before it passes them on.
@@ -125,7 +127,7 @@ def _prefixes(frequent: np.ndarray, counts: np.ndarray, buckets: int):
 
 
 def _meetings(frequent: np.ndarray, counts: np.ndarray):
-    """Entries of shingles that several sets have, each with the set before it in order of size."""
+    """Entries of shingles that several sets have; those dealt to several tasks pass in any case."""
     split = frequent[counts > TOGETHER]
 
     def run(batches):
@@ -134,22 +136,15 @@ def _meetings(frequent: np.ndarray, counts: np.ndarray):
             return
         table = np.concatenate(entries)
         del entries
-        table = table[np.lexsort((table["key"], table["size"], table["gram"]))]
+        table = table[np.lexsort((table["key"], table["gram"]))]
         same = table["gram"][1:] == table["gram"][:-1]
-        new = np.concatenate([[True], ~same | (table["key"][1:] != table["key"][:-1])])
-        table = table[new]
-        follows = np.concatenate([[False], table["gram"][1:] == table["gram"][:-1]])
-        met = follows | np.concatenate([follows[1:], [False]]) | np.isin(table["gram"], split)
-        before = np.concatenate([table["key"][:1], table["key"][:-1]]).view(np.int64)
-        table, follows, before = table[met], follows[met], before[met]
+        table = table[np.concatenate([[True], ~same | (table["key"][1:] != table["key"][:-1])])]
+        again = np.concatenate([[False], table["gram"][1:] == table["gram"][:-1], [False]])
+        table = table[again[1:] | again[:-1] | np.isin(table["gram"], split)]
         for k in range(0, len(table), GATHERED):
-            x = table[k : k + GATHERED]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(x["gram"].view(np.int64) if x["gram"].flags.c_contiguous else x["gram"].astype(np.int64)),
-                pa.array(x["key"].astype(np.int64)), pa.array(x["size"].astype(np.int64)),
-                pa.array(x["pos"].astype(np.int64)),
-                pa.array(before[k : k + GATHERED], mask=~follows[k : k + GATHERED])],
-                names=["gram", "key", "size", "pos", "before"])
+            part = table[k : k + GATHERED]
+            yield pa.RecordBatch.from_arrays([pa.array(part[x].astype(np.int64)) for x in ENTRY.names],
+                                             names=list(ENTRY.names))
 
     return run
 
@@ -186,8 +181,11 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     doc_id: rows that repeat one get the same group if their texts are near-copies, and rows without
     one are grouped with the others but never verified on their own text.
     """
-    spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    with small_batches(docs.sparkSession):
+        return _group(docs.select(F.col("doc_id").cast("long"), "text"))
+
+
+def _group(docs: DataFrame) -> DataFrame:
     rows = stored(docs.mapInArrow(_profiles, "doc_id long, key long, size long, bands array<int>"))
     profiles = rows.where("bands is not null")
     common = (rows.where("bands is null").groupBy("key").agg(F.sum("size").alias("n"))
@@ -197,21 +195,19 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     frequent = np.append(frequent[order], np.uint64(2**64 - 1))
     counts = np.append(np.asarray(common.column("n"))[order], 0).astype(np.int64)
 
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entries = docs.select("text").mapInArrow(_prefixes(frequent, counts, buckets), "bucket int, entries binary")
     met = stored(entries.repartitionById(buckets, F.col("bucket")).mapInArrow(
-        _meetings(frequent, counts), "gram long, key long, size long, pos long, before long"))
+        _meetings(frequent, counts), "gram long, key long, size long, pos long"))
+
+    many = met.groupBy("gram").agg(F.count("*").alias("n"))
+    typical = met.join(many, "gram").groupBy("key").agg(F.sum("n").alias("typical"))
+    met = stored(met.join(typical, "key"))
 
     ids = profiles.where("size > 0").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
-    nearest = met.where("before is not null").groupBy("key", "before").agg(F.count("*").alias("n"))
-    nearest = nearest.groupBy("key").agg(F.max_by("before", F.struct("n", "before")).alias("b"))
-    heads = met.where("before is null").select("gram", "key")
-    lowest = heads.groupBy("gram").agg(F.min("key").alias("b"), F.count("*").alias("n")).where("n > 1")
-    pairs = nearest.select(F.col("key").alias("a"), "b").union(heads.join(lowest, "gram").select("key", "b"))
-    pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = _verify(pairs, docs, ids)
-    links = links.union(_verify(_open_pairs(met, links, ids), docs, ids))
+    links = _verify(_partners(met), docs, ids)
+    links = links.union(_verify(_open_pairs(_open(met, links), ids), docs, ids))
 
     groups = connected_components(links).withColumnsRenamed({"node": "key"})
     found = profiles.select("doc_id", "size", "key").join(groups, "key", "left")
@@ -221,14 +217,33 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _open_pairs(met: DataFrame, links: DataFrame, ids: DataFrame) -> DataFrame:
-    """Pairs of keys that share a prefix shingle, pass the filters and are in different groups."""
+def _partners(met: DataFrame) -> DataFrame:
+    """For every set a few others, a and b, that it shares the most prefix shingles with.
+
+    Each shingle offers one of its sets, the same to all: the most typical one, which shares prefix
+    shingles with the most others. Of many copies of one text that is the one with the fewest changes.
+    """
+    offers = met.groupBy("gram").agg(F.max_by(F.struct("key", "size"), F.struct("typical", "key")).alias("b"))
+    small, large = F.least("size", "b.size"), F.greatest("size", "b.size")
+    offers = met.join(offers, "gram").where((F.col("key") != F.col("b.key")) & (4 * small >= 3 * large))
+    offers = offers.groupBy("key", F.col("b.key").alias("b")).agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("n", "b")), False), 1, PARTNERS).alias("best"))
+    return offers.select("key", F.explode("best.b").alias("b")).select(
+        F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b")).distinct()
+
+
+def _open(met: DataFrame, links: DataFrame) -> DataFrame:
+    """Entries of the shingles whose sets are not all in one group, with `largest` of their groups."""
     groups = connected_components(links).withColumnsRenamed({"node": "key"})
-    met = met.drop("before").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    met = met.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     sizes = met.groupBy("gram", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("gram").agg(
         F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
-    met = stored(met.join(largest.where("groups > 1").drop("groups"), "gram"))
+    return stored(met.join(largest.where("groups > 1").drop("groups"), "gram"))
+
+
+def _open_pairs(met: DataFrame, ids: DataFrame) -> DataFrame:
+    """All pairs of keys in different groups that share a prefix shingle and pass the filters."""
     x = met.where("component <> largest").select("gram", *(F.col(c).alias(f"{c}_a") for c in ("key", "size", "pos", "component")))
     y = met.select("gram", "largest", *(F.col(c).alias(f"{c}_b") for c in ("key", "size", "pos", "component")))
     small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")

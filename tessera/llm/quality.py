@@ -106,15 +106,16 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     reaches the driver; its rows are those with the lowest hashed ids.
     """
     marks = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    marked = docs.select("doc_id", "text").join(marks, "doc_id", "left")
-    n, n_marked, n_good = docs.select("doc_id").join(marks, "doc_id", "left").agg(
-        F.count("*"), F.count("quality"), F.count_if(F.col("quality") == 1)).first()
+    marked = docs.select("doc_id").join(marks, "doc_id", "left")
+    n, n_marked, n_good = marked.agg(F.count("*"), F.count("quality"), F.count_if(F.col("quality") == 1)).first()
     if not n_good:
         raise ValueError("there are no good texts to learn from")
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     other = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) / (1 << 20)
-    drawn = marked.select("text", ((F.col("quality") == 1) & (place < GOOD_TEXTS / n_good)).alias("good"),
-                          (other < UNLABELLED_TEXTS / n).alias("unlabelled")).where("good or unlabelled")
+    drawn = marked.select("doc_id", ((F.col("quality") == 1) & (place < GOOD_TEXTS / n_good)).alias("good"),
+                          (other < UNLABELLED_TEXTS / n).alias("unlabelled")).where("good or unlabelled").distinct()
+    # as the sample is bounded, its ids go to the texts and not the texts to them
+    drawn = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").drop("doc_id")
     table = append(drawn, "features binary", lambda part: [
         pa.array([x.tobytes() for x in features(part)], pa.binary())]).select("good", "unlabelled", "features").toArrow()
     rows = np.frombuffer(b"".join(table.column("features").to_pylist()), np.float32).reshape(table.num_rows, -1)
