@@ -127,8 +127,13 @@ def _prefixes(frequent: np.ndarray, counts: np.ndarray, buckets: int):
 
 
 def _meetings(frequent: np.ndarray, counts: np.ndarray):
-    """Entries of shingles that several sets have; those dealt to several tasks pass in any case."""
-    split = frequent[counts > TOGETHER]
+    """Entries of shingles that several sets of similar size have, each with a partner for its set.
+
+    All sets that share a shingle are offered the same partner: the one with the fewest shingles rarer
+    than it. Of many copies of one text that is mostly the one with the fewest changes. Shingles
+    that are dealt to several tasks are marked `split` and pass in any case.
+    """
+    dealt = frequent[counts > TOGETHER]
 
     def run(batches):
         entries = [np.frombuffer(x.as_py(), ENTRY) for batch in batches for x in batch.column("entries")]
@@ -136,15 +141,24 @@ def _meetings(frequent: np.ndarray, counts: np.ndarray):
             return
         table = np.concatenate(entries)
         del entries
-        table = table[np.lexsort((table["key"], table["gram"]))]
+        table = table[np.lexsort((table["key"], table["size"], table["gram"]))]
         same = table["gram"][1:] == table["gram"][:-1]
         table = table[np.concatenate([[True], ~same | (table["key"][1:] != table["key"][:-1])])]
-        again = np.concatenate([[False], table["gram"][1:] == table["gram"][:-1], [False]])
-        table = table[again[1:] | again[:-1] | np.isin(table["gram"], split)]
+        size = table["size"].astype(np.int64)
+        alike = (table["gram"][1:] == table["gram"][:-1]) & (3 * size[1:] <= 4 * size[:-1])
+        split = np.isin(table["gram"], dealt)
+        met = np.concatenate([alike, [False]]) | np.concatenate([[False], alike]) | split
+        table, split = table[met], split[met]
+        if not len(table):
+            return
+        begins = np.flatnonzero(np.concatenate([[True], table["gram"][1:] != table["gram"][:-1]]))
+        first = np.minimum.reduceat(table["pos"].astype(np.int64) << 32 | np.arange(len(table)), begins) & 0xFFFFFFFF
+        partner = table["key"][np.repeat(first, np.diff(np.append(begins, len(table))))].astype(np.int64)
         for k in range(0, len(table), GATHERED):
-            part = table[k : k + GATHERED]
-            yield pa.RecordBatch.from_arrays([pa.array(part[x].astype(np.int64)) for x in ENTRY.names],
-                                             names=list(ENTRY.names))
+            part = slice(k, k + GATHERED)
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(table[x][part].astype(np.int64)) for x in ENTRY.names), pa.array(partner[part]),
+                 pa.array(split[part])], names=[*ENTRY.names, "partner", "split"])
 
     return run
 
@@ -198,11 +212,7 @@ def _group(docs: DataFrame) -> DataFrame:
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entries = docs.select("text").mapInArrow(_prefixes(frequent, counts, buckets), "bucket int, entries binary")
     met = stored(entries.repartitionById(buckets, F.col("bucket")).mapInArrow(
-        _meetings(frequent, counts), "gram long, key long, size long, pos long"))
-
-    many = met.groupBy("gram").agg(F.count("*").alias("n"))
-    typical = met.join(many, "gram").groupBy("key").agg(F.sum("n").alias("typical"))
-    met = stored(met.join(typical, "key"))
+        _meetings(frequent, counts), "gram long, key long, size long, pos long, partner long, split boolean"))
 
     ids = profiles.where("size > 0").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
@@ -218,24 +228,23 @@ def _group(docs: DataFrame) -> DataFrame:
 
 
 def _partners(met: DataFrame) -> DataFrame:
-    """For every set a few others, a and b, that it shares the most prefix shingles with.
+    """For every set the few partners, as pairs a and b, that most of its prefix shingles offer it.
 
-    Each shingle offers one of its sets, the same to all: the most typical one, which shares prefix
-    shingles with the most others. Of many copies of one text that is the one with the fewest changes.
+    The partners that the tasks of a split shingle offer are paired with one of them.
     """
-    offers = met.groupBy("gram").agg(F.max_by(F.struct("key", "size"), F.struct("typical", "key")).alias("b"))
-    small, large = F.least("size", "b.size"), F.greatest("size", "b.size")
-    offers = met.join(offers, "gram").where((F.col("key") != F.col("b.key")) & (4 * small >= 3 * large))
-    offers = offers.groupBy("key", F.col("b.key").alias("b")).agg(F.count("*").alias("n")).groupBy("key").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("n", "b")), False), 1, PARTNERS).alias("best"))
-    return offers.select("key", F.explode("best.b").alias("b")).select(
-        F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b")).distinct()
+    offers = met.where("key <> partner").groupBy("key", "partner").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("n", "partner")), False), 1, PARTNERS).alias("best"))
+    pairs = offers.select("key", F.explode("best.partner").alias("partner"))
+    several = met.where("split").select("gram", "partner").distinct()
+    lowest = several.groupBy("gram").agg(F.min("partner").alias("key"))
+    pairs = pairs.union(several.join(lowest, "gram").select("key", "partner")).where("key <> partner")
+    return pairs.select(F.least("key", "partner").alias("a"), F.greatest("key", "partner").alias("b")).distinct()
 
 
 def _open(met: DataFrame, links: DataFrame) -> DataFrame:
     """Entries of the shingles whose sets are not all in one group, with `largest` of their groups."""
     groups = connected_components(links).withColumnsRenamed({"node": "key"})
-    met = met.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    met = met.drop("partner", "split").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     sizes = met.groupBy("gram", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("gram").agg(
         F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
