@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import dictionary as dd
+from tessera.functions.numbers import integer_json, number_json
 from tessera.functions.joins import bounded_broadcast
 
 WHITESPACE = " \t\r\n"
@@ -55,12 +56,6 @@ def _json_string(c: F.Column) -> F.Column:
     return F.to_json(F.array(c)).substr(F.lit(2), F.length(F.to_json(F.array(c))) - 2)
 
 
-def _number_json(text: F.Column) -> F.Column:
-    d = text.try_cast("double")
-    integral = (d == F.floor(d)) & (F.abs(d) < F.lit(1e15))
-    return F.when(integral, d.try_cast("bigint").cast("string")).otherwise(d.cast("string"))
-
-
 def property_cells(routed: DataFrame, dictionary: DataFrame, arrays: bool) -> DataFrame:
     """(row key, label, name, text, data_type, item_type) for property cells of kept rows."""
     props = dd.properties(dictionary).filter(
@@ -78,10 +73,10 @@ def coerce_columns(routed: DataFrame, dictionary: DataFrame) -> DataFrame:
     t, dt = F.col("text"), F.col("data_type")
     is_bool = F.lower(t).isin("true", "false")
     is_int = t.rlike(INTEGER_TEXT)
-    is_num = t.rlike(NUMBER_TEXT)
+    is_num = t.rlike(NUMBER_TEXT) & number_json(t).isNotNull()
     value = (F.when((dt == "boolean") & is_bool, F.lower(t))
-             .when((dt == "integer") & is_int, t.try_cast("decimal(38,0)").cast("string"))
-             .when((dt == "number") & is_num, _number_json(t))
+             .when((dt == "integer") & is_int, integer_json(t))
+             .when((dt == "number") & is_num, number_json(t))
              .otherwise(_json_string(t)))
     ok = ~(((dt == "boolean") & ~is_bool) | ((dt == "integer") & ~is_int) | ((dt == "number") & ~is_num))
     return c.select(*ROW_KEY, "name", value.alias("value"), ok.alias("ok"))
@@ -96,7 +91,7 @@ def split_array_cells(routed: DataFrame, dictionary: DataFrame) -> DataFrame:
     def render(x):
         d = x.try_cast("double")
         return (F.when(it == "integer", F.when(x.rlike(NUMBER_TEXT), d.try_cast("bigint").cast("string")))
-                .when(it == "number", F.when(x.rlike(NUMBER_TEXT), d.cast("string")))
+                .when(it == "number", F.when(x.rlike(NUMBER_TEXT) & (F.abs(d) < float("inf")), d.cast("string")))
                 .when(it == "boolean", F.when(F.lower(x).isin(*TRUE_WORDS), "true").otherwise("false"))
                 .otherwise(_json_string(x)))
 
@@ -158,13 +153,13 @@ def _cell_json(text: F.Column, types: F.Column) -> F.Column:
     know, stays a JSON string so validation reports it.  NULL cells are JSON null."""
     t, dt, it = text, types["data_type"], types["item_type"]
     scalar = (F.when((dt == "boolean") & F.lower(t).isin("true", "false"), F.lower(t))
-              .when((dt == "integer") & t.rlike(INTEGER_TEXT), t.try_cast("decimal(38,0)").cast("string"))
-              .when((dt == "number") & t.rlike(NUMBER_TEXT), _number_json(t)))
+              .when((dt == "integer") & t.rlike(INTEGER_TEXT), integer_json(t))
+              .when((dt == "number") & t.rlike(NUMBER_TEXT) & number_json(t).isNotNull(), number_json(t)))
 
     def item(x):
         d = x.try_cast("double")
         return (F.when(it == "integer", F.when(x.rlike(NUMBER_TEXT), d.try_cast("bigint").cast("string")))
-                .when(it == "number", F.when(x.rlike(NUMBER_TEXT), d.cast("string")))
+                .when(it == "number", F.when(x.rlike(NUMBER_TEXT) & (F.abs(d) < float("inf")), d.cast("string")))
                 .when(it == "boolean", F.when(F.lower(x).isin(*TRUE_WORDS), "true").otherwise("false"))
                 .otherwise(_json_string(x)))
 
@@ -209,7 +204,7 @@ def delimited_entities(routed: DataFrame, dictionary: DataFrame) -> DataFrame:
     def objects_of(slot):
         cols = F.filter(linked, lambda e: (_link_slot(e["key"]) == slot) & e["value"].isNotNull())
         vals = F.transform(cols, lambda c: F.struct(
-            F.substring(c["key"], F.length(slot) + 2, 1 << 20).alias("p"),
+            F.substring(c["key"], F.length(slot) + 2, F.length(c["key"])).alias("p"),
             F.filter(F.transform(F.split(c["value"], sep, -1), lambda x: _trim(x)), lambda x: x != "").alias("vs")))
         n = F.coalesce(F.array_max(F.transform(vals, lambda v: F.size(v["vs"]))), F.lit(0))
         positions = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))

@@ -123,8 +123,8 @@ def patch_targets(entities: DataFrame, lookups: DataFrame, ids: DataFrame, nodes
 
     A single stored match in the same project is patched; no match creates
     (the target id is the entity's stable id, so later entities with the same
-    key patch the created node).  Several matches, or a match in another
-    project, are refused.
+    key patch the created node).  Several matches, a match in another project,
+    and an id that a node of another project or label has, are refused.
     """
     e = (entities.filter(F.col("error").isNull() & (F.col("role") == "update") & ~F.col("is_dry_run")
                          & F.col("label").isNotNull() & F.col("is_object"))
@@ -132,14 +132,20 @@ def patch_targets(entities: DataFrame, lookups: DataFrame, ids: DataFrame, nodes
          .join(ids.select(*ENTITY_KEY, F.col("node_id").alias("_new_id")), ENTITY_KEY, "left"))
     owner = nodes.select(F.col("node_id").alias("_match"), F.col("project_id").alias("_owner"))
     e = e.join(owner, "_match", "left")
-    ok = ((F.col("match_count") == 1) & (F.col("_owner") == F.col("project_id"))) | (
+    given = nodes.select(F.col("node_id").alias("_given"), F.col("project_id").alias("_given_project"),
+                         F.col("label").alias("_given_label"))
+    e = e.withColumn("_given", jsonv.as_string(F.col("fields")["id"])).join(given, "_given", "left")
+    own_id = F.col("_given_project").isNull() | (
+        (F.col("_given_project") == F.col("project_id")) & (F.col("_given_label") == F.col("label")))
+    ok = own_id & jsonv.as_string(F.col("fields")["submitter_id"]).isNotNull()
+    ok &= ((F.col("match_count") == 1) & (F.col("_owner") == F.col("project_id"))) | (
         (F.col("match_count") == 0) & F.col("_new_id").isNotNull())
-    return e.filter(ok).withColumn("target_id", F.coalesce("_match", "_new_id"))
+    return e.filter(ok).withColumn("target_id", F.coalesce("_match", "_new_id")).drop(*given.columns)
 
 
 def property_patches(targets: DataFrame, dictionary: DataFrame) -> DataFrame:
     """(target_id, seq, name, v) for every non-system property key an entity writes."""
-    props = (dd.properties(dictionary).filter(~F.col("system") & ~F.col("name").isin("type", "submitter_id"))
+    props = (dd.properties(dictionary).filter(~F.col("system") & ~F.col("name").isin("type", "submitter_id", "urls"))
              .select("label", "name"))
     return (targets.select("target_id", "label", seq().alias("seq"), F.explode("fields").alias("name", "v"))
             .join(bounded_broadcast(props), ["label", "name"]).select("target_id", "seq", "name", "v"))
@@ -166,7 +172,7 @@ def change_snapshots(targets: DataFrame, nodes: DataFrame, dictionary: DataFrame
     last = F.last(F.when(F.col("v").isNotNull(), F.struct(F.col("v").alias("v"))), ignorenulls=True).over(w)
     cur = grid.withColumn("_last", last).select(
         "target_id", "seq", "name", F.when(F.col("_last").isNotNull(), F.col("_last.v")).otherwise(F.col("sv")).alias("val"))
-    after = (cur.filter(F.col("val").isNotNull()).groupBy("target_id", "seq")
+    after = (cur.filter(F.col("val").isNotNull() & ~F.is_variant_null("val")).groupBy("target_id", "seq")
              .agg(F.map_from_entries(F.collect_list(F.struct("name", "val"))).alias("_after")))
     has_stored = stored.select("target_id", F.to_json("_m").alias("_stored_json"))
     snap = steps.join(after, ["target_id", "seq"], "left").join(has_stored, "target_id", "left")

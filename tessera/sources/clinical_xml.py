@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import ids as idf
+from tessera.functions.numbers import integer_json
 from tessera.sources.xml import FLOAT_TEXT, INT_TEXT, _json_string, _local, _root, _text
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -118,7 +119,7 @@ def _strict(raw: F.Column, kind: F.Column) -> F.Column:
     low = F.lower(raw)
     return (F.when(raw.isNull(), F.lit(None).cast("string"))
             .when(kind == "bool", F.when(low.isin("true", "yes"), "true").when(low.isin("false", "no"), "false"))
-            .when(kind == "int", F.when(raw.rlike(INT_TEXT), raw.try_cast("decimal(38,0)").cast("string")))
+            .when(kind == "int", F.when(raw.rlike(INT_TEXT), integer_json(raw)))
             .when(kind == "float", F.when(raw.rlike(FLOAT_TEXT), raw.try_cast("double").cast("string")))
             .when(kind == "lower_str", _json_string(low))
             .otherwise(_json_string(raw)))

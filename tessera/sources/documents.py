@@ -98,6 +98,7 @@ def _split_delimited(body: str, fmt: str):
     text = body.strip()
     if not text:
         return []
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))  # a cell may be as long as its document
     delim = "\t" if fmt == "tsv" else ","
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=delim, quotechar='"',
                         strict=False)
