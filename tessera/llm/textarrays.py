@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes that are held as arrays at a time; the arrays take about 40 times as much.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15 | 3
 INVERSE = pow(BASE, -1, 1 << 64)
 
