@@ -319,7 +319,8 @@ def match_files(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_file_ids(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
-    return files.reconcile_file_ids(_file_matches(s), validation.assign_entity_ids(_json_entities(s), s.graph_nodes))
+    ids = validation.assign_entity_ids(_json_entities(s), s.graph_nodes)
+    return files.reconcile_file_ids(_file_matches(s), ids, s.graph_nodes, s.file_index)
 
 
 def check_file_checksums(spark: SparkSession, root: str) -> DataFrame:

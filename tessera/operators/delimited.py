@@ -133,8 +133,8 @@ def unknown_keys_delimited(routed: DataFrame, dictionary: DataFrame) -> DataFram
                .unionByName(known.select("label", F.explode(F.array(*[F.lit(k) for k in dd.SPECIAL_KEYS])).alias("name"))))
     keys = (routed.filter(~F.col("dropped"))
             .select(*ROW_KEY, "label", F.explode(F.map_keys("fields")).alias("key"))
-            .select(*ROW_KEY, "label",
-                    F.regexp_replace(F.substring_index("key", ".", 1), r"#\d+$", "").alias("name")))
+            .select(*ROW_KEY, "label", F.when(F.col("key").contains("."), F.regexp_replace(
+                F.substring_index("key", ".", 1), r"#\d+$", "")).otherwise(F.col("key")).alias("name")))
     return keys.join(bounded_broadcast(allowed), ["label", "name"], "left_anti")
 
 

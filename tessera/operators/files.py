@@ -237,16 +237,29 @@ def claim_uploads(matches: DataFrame, file_index: DataFrame, projects: DataFrame
 UPDATABLE_FILE_STATES = ("registered", "uploading", "uploaded", "validating")
 
 
+def stored_records(matches: DataFrame, nodes: DataFrame) -> DataFrame:
+    """`matches` with record_id and stored_state of the one stored node that each entity matches.
+
+    A node's index record has the node's object_id where its label has that property, else the
+    node's own id. Both columns are null for entities without exactly one stored match.
+    """
+    stored = nodes.select(F.col("node_id").alias("_match"), F.col("file_state").alias("stored_state"),
+                          jsonv.as_string(jsonv.props_value(F.col("props"), "object_id")).alias("_object_id"))
+    return matches.join(stored, "_match", "left").withColumn(
+        "record_id", F.when(F.col("has_object_id"), F.col("_object_id")).otherwise(F.col("_match")))
+
+
 def update_file_records(matches: DataFrame, nodes: DataFrame, file_index: DataFrame) -> DataFrame:
-    """Update batches replace an index record's url list while the file is still updatable."""
-    key = ["batch_id", "doc_name", "row_no"]
-    m = matches.filter((F.col("role") == "update") & ~F.col("is_dry_run") & F.col("id_did").isNotNull()
-                       & F.col("urls_text").isNotNull() & (F.trim("urls_text") != ""))
-    states = nodes.select(F.col("node_id").alias("_match"), F.col("file_state").alias("_fs"))
-    j = m.join(states, "_match", "left")
-    ok = F.col("_fs").isNull() | F.col("_fs").isin(*UPDATABLE_FILE_STATES)
+    """Update batches replace an index record's url list while the file is still updatable.
+
+    The record is that of the stored node, whatever object id the entity gives.
+    """
+    m = matches.filter((F.col("role") == "update") & ~F.col("is_dry_run") & F.col("_match").isNotNull()
+                       & (F.trim("urls_text") != ""))
+    j = stored_records(m, nodes).join(file_index.select(F.col("did").alias("record_id")), "record_id")
+    ok = F.col("stored_state").isNull() | F.col("stored_state").isin(*UPDATABLE_FILE_STATES)
     urls = F.filter(F.transform(F.split("urls_text", ","), lambda u: F.trim(u)), lambda u: u != "")
-    return j.select(*key, F.col("id_did").alias("did"), F.when(ok, urls).alias("urls"),
+    return j.select("batch_id", "doc_name", "row_no", F.col("record_id").alias("did"), F.when(ok, urls).alias("urls"),
                     F.when(~ok, F.lit("INVALID_PERMISSIONS")).alias("error_type"))
 
 
@@ -319,30 +332,28 @@ def apply_file_actions(file_actions: DataFrame, nodes: DataFrame, file_index: Da
     return replay_actions(acts, initial_file_states(nodes, file_index, dids, dictionary))
 
 
-def reconcile_file_ids(matches: DataFrame, ids: DataFrame) -> DataFrame:
+def reconcile_file_ids(matches: DataFrame, ids: DataFrame, nodes: DataFrame, file_index: DataFrame) -> DataFrame:
     """The index id each submitted file entity ends up with, and id conflicts.
 
-    On create a supplied object id is used as given; otherwise a record with
-    the same checksum and size is reused, else a new record takes the
-    entity's stable id.  On update the stored entity's id is the record id; a
-    different object id, or a checksum match on another record, is a conflict.
-    ``source`` says where the id came from.
+    An update keeps the record of the stored node. Otherwise a supplied id is used as given: the
+    object id, or the entity's own id where its label has no object id. Without one, a record with the
+    same checksum and size is reused, else a new record takes the entity's stable id. ``source``
+    says which it was.
+
+    Conflicts are an update whose object id is not the stored one, and an id without an index
+    record although a record with the same checksum and size has another id.
     """
     key = ["batch_id", "doc_name", "row_no"]
-    m = matches.join(ids.select(*key, F.col("node_id").alias("_new_id")), key, "left")
-    given = F.col("has_object_id") & F.col("object_id").isNotNull()
-    create = F.col("role") == "create"
-    stored = F.coalesce(F.col("entity_id"), F.col("_match"))
-    did = (F.when(create, F.when(given, F.col("object_id")).otherwise(F.coalesce("hash_did", "_new_id")))
-           .otherwise(F.coalesce(stored, F.when(given, F.col("object_id")), F.col("hash_did"), F.col("_new_id"))))
-    source = (F.when(create, F.when(given, "object_id").when(F.col("hash_did").isNotNull(), "checksum")
-                     .otherwise("new"))
-              .otherwise(F.when(stored.isNotNull(), "stored_id").when(given, "object_id")
-                         .when(F.col("hash_did").isNotNull(), "checksum").otherwise("new")))
-    conflict = (F.when(~create & given & stored.isNotNull() & (F.col("object_id") != stored),
-                       F.lit("object id differs from the stored id"))
-                .when(~create & stored.isNotNull() & F.col("hash_did").isNotNull() & (F.col("hash_did") != stored)
-                      & F.col("id_did").isNull(), F.lit("checksum and size match another record"))
-                .when(create & given & F.col("hash_did").isNotNull() & (F.col("hash_did") != F.col("object_id"))
-                      & F.col("id_did").isNull(), F.lit("checksum and size match another record")))
-    return m.select(*key, "role", "label", did.alias("did"), source.alias("source"), conflict.alias("conflict"))
+    m = stored_records(matches, nodes).join(ids.select(*key, F.col("node_id").alias("_new_id")), key, "left")
+    given = F.when(F.col("has_object_id"), F.col("object_id")).otherwise(F.col("entity_id"))
+    record = F.when(F.col("role") == "update", F.col("record_id"))
+    source = (F.when(record.isNotNull(), "stored_id")
+              .when(given.isNotNull(), F.when(F.col("has_object_id"), "object_id").otherwise("entity_id"))
+              .when(F.col("hash_did").isNotNull(), "checksum").otherwise("new"))
+    m = m.select("*", F.coalesce(record, given, "hash_did", "_new_id").alias("did"), source.alias("source"))
+    m = m.join(file_index.select("did", F.lit(True).alias("_indexed")), "did", "left")
+    conflict = (F.when((F.col("source") == "stored_id") & F.col("has_object_id") & (F.col("object_id") != F.col("did")),
+                       "object id differs from the stored id")
+                .when(F.col("_indexed").isNull() & (F.col("hash_did") != F.col("did")),
+                      "checksum and size match another record"))
+    return m.select(*key, "role", "label", "did", "source", conflict.alias("conflict"))

@@ -97,8 +97,7 @@ def merge_links(entities: DataFrame, lookups: DataFrame, resolved: DataFrame, ed
     Per (node, link): stored edges survive unless some null-clear exists; added
     parents survive when they come after the last clear.
     """
-    e = (entities.filter(F.col("error").isNull() & (F.col("role") == "update") & ~F.col("is_dry_run")
-                         & F.col("label").isNotNull())
+    e = (entities.filter(F.col("error").isNull() & (F.col("role") == "update") & ~F.col("is_dry_run"))
          .join(lookups.filter(F.col("match_count") == 1).select(*ENTITY_KEY, F.col("node_id").alias("src_id")),
                ENTITY_KEY))
     lk = dd.links(dictionary).select("label", F.col("name").alias("link_name"))

@@ -17,8 +17,13 @@ from tessera.sources.documents import field_string
 
 ENTITY_KEY = ["batch_id", "doc_name", "row_no"]
 CONTAINER_LABELS = ("program", "project")
-DATETIME_PATTERN = (r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
-                    r"(Z|[+-]\d{2}:?\d{2})?$")
+DATETIME_PATTERN = (r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d(:([0-5]\d|60)(\.\d+)?)?"
+                    r"(Z|[+-]([01]\d|2[0-3]):?[0-5]\d)?$")
+
+
+def is_datetime(text: F.Column) -> F.Column:
+    """Whether text is an ISO 8601 date and time whose day exists."""
+    return text.rlike(DATETIME_PATTERN) & text.substr(1, 10).try_cast("date").isNotNull()
 
 
 def entity_rows(entities: DataFrame) -> DataFrame:
@@ -97,7 +102,7 @@ def check_properties(entities: DataFrame, dictionary: DataFrame) -> DataFrame:
             .when(~type_ok, F.lit("wrong_type"))
             .when((dt == "enum") & F.col("enum_values").isNotNull()
                   & ~F.array_contains(F.col("enum_values"), text), F.lit("bad_enum"))
-            .when((dt == "date-time") & ~text.rlike(DATETIME_PATTERN), F.lit("bad_format")))
+            .when((dt == "date-time") & ~is_datetime(text), F.lit("bad_format")))
     found = present.select(*ENTITY_KEY, "name", rule.alias("rule")).filter(F.col("rule").isNotNull())
     # Required non-system properties absent on create.
     required = props.filter(F.col("required") & ~F.col("system")).select("label", "name")

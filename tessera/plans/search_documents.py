@@ -169,10 +169,12 @@ def flatten_search_documents(catalog: DataFrame, links: DataFrame, nodes: DataFr
     ends, anc = _end_rows_and_ancestors(nodes, edges, projects, programs, end_label, labels)
     first = (anc.groupBy("seed_id", "label").agg(F.min(F.struct("sort_key", "obj")).alias("_o"))
              .select("seed_id", F.element_at(table_of, F.col("label")).alias("tid"),
-                     F.try_variant_get(F.try_parse_json(F.col("_o.obj")), "$", "map<string,variant>").alias("m")))
-    kv = first.select("seed_id", "tid", F.explode("m").alias("name", "v"))
+                     F.try_variant_get(F.try_parse_json(F.col("_o.obj")), "$", "map<string,variant>").alias("m"),
+                     F.from_json("_o.obj", "map<string,string>").alias("texts")))
+    kv = first.select("seed_id", "tid", "texts", F.explode("m").alias("name", "v"))
     text = F.when(F.is_variant_null("v"), F.lit(None).cast("string")) \
         .when(jsonv.json_kind(F.col("v")) == "string", jsonv.as_string(F.col("v"))) \
+        .when(jsonv.json_kind(F.col("v")).isin("integer", "number"), F.element_at("texts", F.col("name"))) \
         .otherwise(F.to_json("v"))
     best = (kv.groupBy("seed_id", "name").agg(F.max_by(text, F.col("tid")).alias("value")))
     per_seed = best.groupBy("seed_id").agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("fields"))
