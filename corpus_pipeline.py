@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.columns import stored
+from tessera.llm.columns import small_batches, stored
 from tessera.llm.decontaminate import find_leaks
 from tessera.llm.language import UNDETERMINED, identify_languages, learn_languages
 from tessera.llm.ngram_join import group_near_copies
@@ -70,6 +70,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
     docs = read_table(spark, folder, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, folder))
+    with small_batches(spark):
+        for _, stage in STAGES:
+            docs = stored(stage(spark, docs, folder))
     return docs

@@ -34,7 +34,9 @@ PARTNERS = 2
 #: Parts of the hash range in which the sizes of two sets are compared.
 BANDS = 16
 #: Prefix entries that a task gathers before it passes them on.
-GATHERED = 1 << 20
+GATHERED = 1 << 18
+#: Text bytes whose shingle sets are held at a time where sets are put in order or compared.
+COMPARED_BYTES = 1 << 18
 ENTRY = np.dtype([("gram", "u8"), ("key", "u8"), ("size", "u4"), ("pos", "u4")])
 
 
@@ -98,7 +100,7 @@ def _prefixes(frequent: np.ndarray, counts: np.ndarray, buckets: int):
 
     def run(batches):
         entries, n = [], 0
-        for part in slices(batches):
+        for part in slices(batches, size=COMPARED_BYTES):
             grams, owners = shingle_sets(part.column("text"))
             sizes, keys = set_keys(grams, owners, part.num_rows)
             new = np.zeros(part.num_rows, bool)
@@ -165,7 +167,7 @@ def _meetings(frequent: np.ndarray, counts: np.ndarray):
 
 def _verified(batches):
     """The pairs whose texts are near-copies. A text must have the key it was looked up by."""
-    for part in slices(batches, "text_a"):
+    for part in slices(batches, "text_a", COMPARED_BYTES):
         n = part.num_rows
         sets = [shingle_sets(part.column(x)) for x in ("text_a", "text_b")]
         (size_a, key_a), (size_b, key_b) = (set_keys(*x, n) for x in sets)

@@ -48,15 +48,16 @@ class Powers:
         return cls.up[:n], cls.down[:n]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with at most SLICE_BYTES of text, or one longer text."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
+           size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows with at most `size` bytes of text, or one longer text."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, offsets = flat(batch.column(text))
         begin = 0
         while begin < batch.num_rows:
-            end = int(np.searchsorted(offsets, offsets[begin] + SLICE_BYTES, side="right")) - 1
+            end = int(np.searchsorted(offsets, offsets[begin] + size, side="right")) - 1
             end = min(max(end, begin + 1), batch.num_rows)
             yield batch.slice(begin, end - begin)
             begin = end
