@@ -14,13 +14,13 @@ ENTITY_NAMESPACE = "6f1d2a6e-8c3b-5d47-9e0a-3b7c1f2d4e58"
 UUID_PATTERN = "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
 
 
-def uuid5(namespace: str, name: Column) -> Column:
+def uuid5(namespace: str | Column, name: Column) -> Column:
     """RFC 4122 version-5 UUID (SHA-1) of the UTF-8 bytes of ``name``.
 
     SHA-1 runs on the executors as a built-in; the version nibble becomes 5 and
     the variant bits become 10, as the RFC prescribes.
     """
-    ns = F.unhex(F.lit(namespace.replace("-", "")))
+    ns = F.unhex(F.replace(F.lit(namespace), F.lit("-"), F.lit("")))
     h = F.sha1(F.concat(ns, F.encode(name, "UTF-8")))
     variant_nibble = F.substring(
         F.lit("89ab"), (F.conv(F.substring(h, 17, 1), 16, 10).cast("int") % 4) + 1, 1)

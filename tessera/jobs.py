@@ -15,7 +15,7 @@ from tessera.operators import (batches, catalog, delimited, export, files, graph
                                validation)
 from tessera.plans import search_documents, submissions
 from tessera.sinks import graph_tables
-from tessera.sources import documents, xml
+from tessera.sources import documents, mapped_xml, xml
 from tessera.sources.tables import Store
 
 HOT_PROJECT = "KESTREL-LUNG"
@@ -522,11 +522,36 @@ def ingest_submissions(spark: SparkSession, root: str) -> DataFrame:
         submissions.batch_log_rows(summary, s.submitted_docs))
 
 
+def _submitted_xml(s: Store) -> DataFrame:
+    """XML documents of submissions, under the names that the mapping table uses."""
+    docs = documents.documents_of_format(s.submitted_docs, "xml")
+    return docs.select(F.concat_ws("/", "batch_id", "doc_name").alias("doc_id"), "project_id",
+                       F.lit("submission").alias("doc_kind"), "body")
+
+
+def _xml_records(s: Store, kind: str) -> DataFrame:
+    docs = s.xml_docs.where(F.col("doc_kind") == kind)
+    return docs.select(F.col("doc_id").cast("string").alias("doc_id"), "project_id", "doc_kind", "body")
+
+
 def shred_biospecimen_xml(spark: SparkSession, root: str) -> DataFrame:
+    """Entities of all biospecimen documents, those within submissions included."""
+    s = Store(spark, root)
+    return mapped_xml.read_entities(_xml_records(s, "biospecimen").unionByName(_submitted_xml(s)), s.xml_mapping)
+
+
+def extract_clinical_xml(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
-    return xml.shred_biospecimen_xml(documents.documents_of_format(s.submitted_docs, "xml"))
+    return mapped_xml.read_records(_xml_records(s, "clinical"), s.xml_mapping)
 
 
 def xml_link_attributes(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
-    return xml.xml_link_attributes(documents.documents_of_format(s.submitted_docs, "xml"))
+    return mapped_xml.read_link_attributes(_submitted_xml(s), s.xml_mapping)
+
+
+def check_allowlist(spark: SparkSession, root: str) -> DataFrame:
+    """New cases of submissions that the subject registry does not list."""
+    s = Store(spark, root)
+    entities = submissions.staged_entities(submissions.submission_documents(s.submitted_docs), s.dictionary)
+    return validation.check_allowlist(entities, s.graph_nodes, s.subject_registry)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 STORE_TABLES = (
     "programs", "projects", "dictionary", "table_catalog", "table_links",
     "graph_nodes", "graph_edges", "submitted_docs", "batch_log", "file_index",
-    "file_actions", "admin_requests",
+    "file_actions", "admin_requests", "subject_registry", "xml_mapping", "xml_docs",
 )
 
 
