@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import (batches, catalog, delimited, export, files, graph, lifecycle, merge, requests,
                                validation)
-from tessera.plans import search_documents, submissions
-from tessera.sinks import graph_tables
+from tessera.plans import cases, search_documents, submissions
+from tessera.sinks import graph_tables, search_index
 from tessera.sources import documents, mapped_xml, xml
 from tessera.sources.tables import Store
 
@@ -216,18 +216,40 @@ def document_tables(spark: SparkSession, root: str) -> DataFrame:
     return search_documents.document_tables(s.table_catalog, s.table_links, SEARCH_START, SEARCH_END)
 
 
+def _search_documents(s: Store, build) -> DataFrame:
+    return build(s.table_catalog, s.table_links, s.graph_nodes, s.graph_edges, s.projects, s.programs,
+                 SEARCH_START, SEARCH_END)
+
+
 def build_search_documents(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return search_documents.build_search_documents(s.table_catalog, s.table_links, s.graph_nodes,
-                                                   s.graph_edges, s.projects, s.programs,
-                                                   SEARCH_START, SEARCH_END)
+    """Nested documents of all sequencing files, written as JSON lines."""
+    found = _search_documents(Store(spark, root), search_documents.build_search_documents)
+    return search_index.write_documents(found, graph_tables.output_folder(spark, "search-documents"))
 
 
 def flatten_search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Flat documents of all sequencing files, written as JSON lines."""
+    found = _search_documents(Store(spark, root), search_documents.flatten_search_documents)
+    return search_index.write_maps(found, graph_tables.output_folder(spark, "flat-documents"))
+
+
+def write_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk-load files of all search documents."""
+    found = _search_documents(Store(spark, root), search_documents.build_search_documents)
+    return search_index.write_search_index(found, SEARCH_END.removeprefix("node_"),
+                                           graph_tables.output_folder(spark, "search-index"))
+
+
+def build_case_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Nested documents of all cases, written as JSON lines."""
+    s = Store(spark, root)
+    return search_index.write_documents(cases.build_case_documents(s.graph_nodes, s.graph_edges, s.dictionary),
+                                        graph_tables.output_folder(spark, "case-documents"))
+
+
+def case_table(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
-    return search_documents.flatten_search_documents(s.table_catalog, s.table_links, s.graph_nodes,
-                                                     s.graph_edges, s.projects, s.programs,
-                                                     SEARCH_START, SEARCH_END)
+    return cases.case_table(s.graph_nodes, s.graph_edges, s.dictionary)
 
 
 # ---------------------------------------------------------------- exports
