@@ -58,7 +58,7 @@ def batch_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def pending_batches(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
-    return batches.pending_batches(s.submitted_docs.distinct(), s.batch_log)
+    return batches.pending_batches(s.submitted_docs, s.batch_log)
 
 
 def resolve_dry_runs(spark: SparkSession, root: str) -> DataFrame:
