@@ -26,11 +26,22 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 
+def unrepeated(docs: DataFrame) -> DataFrame:
+    """One row of those that are alike in doc_id and text, with or without doc_id.
+
+    Only rows whose hash occurs again are compared, so that the other texts need not be shuffled.
+    """
+    marked = docs.withColumn("mark", F.xxhash64("doc_id", "text"))
+    again = stored(marked.groupBy("mark").count().where("count > 1").select("mark"))
+    return marked.join(again, "mark", "left_anti").union(
+        marked.join(again, "mark", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-copies the document with the smallest doc_id."""
+    """Of each group of near-copies the document with the smallest doc_id, and of equal rows one."""
     groups = group_near_copies(docs)
     others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return unrepeated(docs).join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

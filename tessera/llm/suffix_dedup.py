@@ -74,15 +74,21 @@ def _places(part: pa.RecordBatch, offsets: np.ndarray, begins: np.ndarray, kind:
     return table
 
 
-def _first(table: np.ndarray, *keys: np.ndarray) -> np.ndarray:
-    """Whether each row is the first occurrence of its keys: smallest doc_id, then earliest start."""
+def _first(table: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each row is the first occurrence of its keys, and whether it repeats one elsewhere.
+
+    The first has the smallest doc_id, then the earliest start. Rows at the very place of the first
+    come from a copy of the same row of the table, and are neither.
+    """
     order = np.lexsort((table["start"], table["crc"], table["doc"], *keys))
     new = np.ones(len(order), bool)
     if len(order):
         new[1:] = np.logical_or.reduce([x[order][1:] != x[order][:-1] for x in keys])
-    out = np.empty(len(order), bool)
-    out[order] = new
-    return out
+    first, repeated = np.empty(len(order), bool), np.zeros(len(order), bool)
+    first[order] = new
+    later, heads = order[~new], order[new][np.cumsum(new)[~new] - 1]
+    repeated[later] = np.logical_or.reduce([table[x][later] != table[x][heads] for x, _ in PLACE])
+    return first, repeated
 
 
 def _spans(table: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -134,8 +140,8 @@ def _hash_runs(buckets: int):
                 continue
             table = _places(part, offsets, begins, RUN)
             table["key"], table["hash"], table["count"] = keys >> np.uint64(16) & np.uint64(0xFFFFFFFF), hashes, counts
-            first = _first(table, table["hash"], table["key"])
-            gathered.append((table[first], _spans(table[~first], counts[~first] + LENGTH - 1)))
+            first, again = _first(table, table["hash"], table["key"])
+            gathered.append((table[first], _spans(table[again], counts[again] + LENGTH - 1)))
             size += gathered[-1][0].nbytes
             turn += int(offsets[-1])
             if size > GATHERED:
@@ -165,9 +171,9 @@ def _gather(batches, kind: np.dtype) -> tuple[np.ndarray, bytes, np.ndarray]:
 def _match_runs(batches):
     """Spans of runs that occur before, and runs whose key others share, with the number of these."""
     table, _, done = _gather(batches, RUN)
-    first = _first(table, table["hash"], table["key"])
-    yield _rows(_spans(np.concatenate([table[~first][[x for x, _ in PLACE]], done[[x for x, _ in PLACE]]]),
-                       np.concatenate([table[~first]["count"].astype(np.int64) + LENGTH - 1,
+    first, again = _first(table, table["hash"], table["key"])
+    yield _rows(_spans(np.concatenate([table[again][[x for x, _ in PLACE]], done[[x for x, _ in PLACE]]]),
+                       np.concatenate([table[again]["count"].astype(np.int64) + LENGTH - 1,
                                        (done["end"] - done["start"]).astype(np.int64)])))
     table = table[first]
     _, of, alike = np.unique(table["key"], return_inverse=True, return_counts=True)
@@ -194,8 +200,8 @@ def _send_pieces(buckets: int, together: int):
             single = np.concatenate([np.arange(b, b + s - LENGTH + 1) for b, s in zip(begins[wide], sizes[wide])]
                                     or [np.zeros(0, np.int64)]).astype(np.int64)
             hashes = span_hashes(prefix_hashes(data), single, single + LENGTH)
-            first = _first(_places(part, offsets, single, PIECE), hashes)
-            done = _spans(_places(part, offsets, single[~first], PIECE), LENGTH)
+            first, again = _first(_places(part, offsets, single, PIECE), hashes)
+            done = _spans(_places(part, offsets, single[again], PIECE), LENGTH)
             begins = np.concatenate([begins[~wide], single[first]])
             sizes = np.concatenate([sizes[~wide], np.full(int(first.sum()), LENGTH)])
             table = _places(part, offsets, begins, PIECE)
@@ -244,8 +250,9 @@ def _sort_pieces(batches):
         within = np.arange(len(of)) - count[of]
         places = table[of]
         places["start"] += within.astype(np.uint32)
-        order = np.empty(len(of), np.int64)
-        order[np.lexsort((places["start"], places["crc"], places["doc"]))] = np.arange(len(of))
+        order, sort = np.empty(len(of), np.int64), np.lexsort((places["start"], places["crc"], places["doc"]))
+        other = np.logical_or.reduce([places[x][sort][1:] != places[x][sort][:-1] for x, _ in PLACE])
+        order[sort] = np.concatenate([[0], np.cumsum(other)])  # copies of a row share their places
         repeated = places[earliest(np.frombuffer(data, np.uint8), begins[of] + within, order) < order]
         yield _rows(_spans(repeated, np.full(len(repeated), LENGTH)))
     yield _rows(done)

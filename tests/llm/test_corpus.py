@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import decontaminate, fingerprints, language, licenses, ngram_join, quality, sentencepiece_codec
 from tessera.llm import sharding, suffix_dedup, url_filter
 
@@ -54,6 +55,21 @@ def test_repeats_are_those_of_a_plain_scan(docs, texts):
     assert all(bytes(r.kept).decode() is not None for r in whole)
 
 
+def test_rows_alike_in_id_and_text_count_as_one(spark, texts):
+    own, shared, loose = ("".join(random.Random(i).choices("abcdefgh ", k=400)) for i in range(3))
+    rows = [(1, own), (1, own), (2, own[:150] + shared + shared), (2, own[:150] + shared + shared),
+            (None, loose), (None, loose), (None, loose[:200] + shared[:200]), (None, loose[:200] + shared[:200])]
+    rows = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 8):
+        for together in (suffix_dedup.TOGETHER, 1):
+            left = suffix_dedup.remove_repeats(rows.repartition(parts), together=together).collect()
+            kept = sorted((r.doc_id or 9, bytes(r.kept).decode()) for r in left)
+            assert kept[:4] == [(1, own)] * 2 + [(2, shared)] * 2
+            assert kept[4::2] == kept[5::2] and sum(len(x) for _, x in kept[4::2]) == 400
+    once = corpus_pipeline.cut_repeats(spark, corpus_pipeline.keep_one_copy(spark, rows, ""), "").collect()
+    assert sorted((r.doc_id or 9, r.text) for r in once) == sorted({(a, b) for a, b in kept if b})
+
+
 def test_near_copies_are_those_of_all_pairs(docs, texts):
     sets = []
     for text in texts:
