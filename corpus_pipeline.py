@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.columns import small_batches, stored
 from tessera.llm.decontaminate import find_leaks
-from tessera.llm.language import UNDETERMINED, identify_languages, learn_languages
+from tessera.llm.language import UNDETERMINED, has_letters, identify_languages, learn_languages
 from tessera.llm.ngram_join import group_near_copies
 from tessera.llm.sentencepiece_codec import MODEL, encode_texts
 from tessera.llm.suffix_dedup import remove_repeats
@@ -21,8 +21,14 @@ from tessera.sources.tables import read_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
-    found = identify_languages(docs, learn_languages(docs))
+    """Documents whose language can be told; those without a letter go.
+
+    Where no document has a language to learn from, all others stay.
+    """
+    filters = learn_languages(docs)
+    if not filters.languages:
+        return docs.where(has_letters())
+    found = identify_languages(docs, filters)
     return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.columns import append, held_out
@@ -100,12 +100,17 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> LanguageFilt
     return LanguageFilters(names, masks)
 
 
+def has_letters(text: str = "text") -> Column:
+    """Whether a text has a letter of any script; null texts have none."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """`docs` with lang_pred, the language of the whole text, and score, from 0 to 1.
 
     The score is the share of the winner among the n-grams that any language uses. A text that is
-    null or has no letter is `und` with score 0. One with letters but no known n-gram gets the
-    first language and score 0, and so do ties.
+    null or has no letter is `und` with score 0, and so is every text if no language was learned.
+    One with letters but no known n-gram gets the first language and score 0, and so do ties.
     """
     languages, masks = filters.languages, filters.masks
     if not languages:
@@ -126,7 +131,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
         score = hits.max(axis=0) / np.maximum(hits.sum(axis=0), 1e-9)
         return [pa.array([languages[k] for k in best], pa.string()), score]
 
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    letters = has_letters()
     return append(docs, "lang_pred string, score double", predict).withColumns({
         "lang_pred": F.when(letters, F.col("lang_pred")).otherwise(UNDETERMINED),
         "score": F.when(letters, F.col("score")).otherwise(0.0)})

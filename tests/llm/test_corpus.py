@@ -137,6 +137,12 @@ def test_languages_and_texts_without_letters(spark):
     assert found == {1: "en", 2: "de", 3: "und", 4: "und"}
 
 
+def test_texts_stay_where_no_language_is_known(spark):
+    rows = [(1, "the dog and them", None), (2, "12!", None), (3, None, None), (4, "漢字", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_identified(spark, docs, "").collect()} == {1, 4}
+
+
 def test_quality_of_texts_that_were_not_learned(spark):
     rng = random.Random(1)
     make = lambda good: " ".join(rng.choice(["red", "blue", "green"]) + ("" if good else "$$$") for _ in range(30))
