@@ -160,6 +160,58 @@ def test_licences_by_rule_order(spark):
     assert {r.doc_id: r.licenses for r in found} == {1: ["MIT"], 2: [], 3: [], 4: ["Apache-2.0", "MIT"]}
 
 
+MIT = """MIT License
+
+Copyright (c) 2020 Some Holder
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+BSD = """Copyright 2020 Some Holder
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+   disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+   disclaimer in the documentation and/or other materials provided with the distribution.
+3. Neither the name of Holder Inc. nor the names of its contributors may be used to endorse or promote products derived
+   from this software without specific prior written permission."""
+APACHE = """Copyright 2020 Some Holder
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License."""
+GPL = """Tool is free software: you can redistribute it and/or modify it under the terms of the GNU %sGeneral Public
+License as published by the Free Software Foundation, either version %s of the License, or (at your option) any later
+version."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies."""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0."""
+
+
+def test_full_licences_wrapped_and_on_one_line(spark):
+    cases = [(MIT, "MIT"), (BSD, "BSD-3-Clause"), (APACHE, "Apache-2.0"), (ISC, "ISC"), (MPL, "MPL-2.0"),
+             (GPL % ("", "3"), "GPL-3.0-or-later"), (GPL % ("", "2"), "GPL-2.0-or-later"),
+             (GPL % ("Lesser ", "2.1"), "LGPL-2.1-or-later"), (GPL % ("Affero ", "3"), "AGPL-3.0-or-later"),
+             ("Licensed under the GNU General Public License, version 2 or any later version.", "GPL-2.0-or-later")]
+    forms = [lambda x: x, lambda x: " ".join(x.split()), lambda x: " * " + x.replace("\n", "\n * ")]
+    rows = [(10 * i + k, form(text)) for i, (text, _) in enumerate(cases) for k, form in enumerate(forms)]
+    rows.append((999, GPL % ("", "3") + "\n\nPart\nReleased under the MIT License\n\nData\nLicensed under CC BY 4.0"))
+    found = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: r.license for i, r in found.items() if i < 999} == {i: cases[i // 10][1] for i, _ in rows[:-1]}
+    assert found[999].sentence_ids == ["gpl-3-later", "mit-notice", "cc-by-4-notice"]
+    assert found[0].sentence_ids == found[1].sentence_ids == ["mit-grant", "keep-notice", "no-warranty"]
+
+
 def test_aliases_take_over_decisions_and_allowing_comes_first(spark):
     link = '<link rel="canonical" href="%s">'
     pages = spark.createDataFrame([
