@@ -23,6 +23,7 @@ RULES = [
     ("block", "net", "/fr/"),
 ]
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+QUERY = r"(?s)^[^?#]*(\?[^#]*)"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
@@ -33,19 +34,42 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(F.regexp_extract(url, PARTS, 1), UPPER, LOWER), F.regexp_extract(url, PARTS, 2)
 
 
+def address(url: Column) -> Column:
+    """Host, path and query string of a URL: what tells pages apart. An empty path is the root."""
+    host, path = host_and_path(url)
+    query = F.regexp_extract(F.coalesce(url, F.lit("")), QUERY, 1)
+    return F.when(host == "", "").otherwise(F.concat(host, F.when(path == "", "/").otherwise(path), query))
+
+
+def without_dots(path: Column) -> Column:
+    """A path that begins with a slash, its `.` and `..` segments resolved."""
+    parts = F.split(path, "/")
+    last = F.element_at(parts, -1)
+    up = lambda done, x: F.when(x == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(
+        x == ".", done).otherwise(F.concat(done, F.array(x)))
+    kept = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array().cast("array<string>"), up)
+    end = F.when(last.isin(".", "..") & (F.size(kept) > 0), "/").otherwise("")
+    return F.concat(F.lit("/"), F.array_join(kept, "/"), end)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """Addresses a and b, host and path, that a redirect or a canonical link declares to be one.
+    """Addresses a and b that a redirect or a canonical link declares to be one.
 
-    Relative targets belong to the host of the page.
+    Relative targets are resolved against the address of the page.
     """
     host, path = host_and_path(F.col("url"))
     targets = F.array(*(F.regexp_extract(F.coalesce("html", F.lit("")), x, 1) for x in (CANONICAL, REFRESH)))
-    found = pages.select(host.alias("host"), path.alias("path"), F.explode(targets).alias("to")).where("to <> ''")
-    to = F.when(F.col("to").contains("://"), F.col("to")).when(
+    found = pages.select(address(F.col("url")).alias("a"), host.alias("host"), path.alias("path"),
+                         F.explode(targets).alias("to")).withColumn("to", F.replace("to", F.lit("&amp;"), F.lit("&"))).where("a <> '' and to <> ''")
+    to, ahead = F.regexp_extract("to", "(?s)^[^?#]*", 0), F.regexp_extract("to", QUERY, 1)
+    folder = F.concat(F.regexp_extract("path", "(?s)^(.*)/", 1), F.lit("/"))
+    there = F.when(to == "", F.col("path")).when(to.startswith("/"), without_dots(to)).otherwise(
+        without_dots(F.concat(folder, to)))
+    query = F.when((to == "") & (ahead == ""), F.regexp_extract("a", QUERY, 1)).otherwise(ahead)
+    whole = F.when(F.col("to").rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), F.col("to")).when(
         F.col("to").startswith("//"), F.concat(F.lit("http:"), "to")).when(
-        F.col("to").startswith("/"), F.concat(F.lit("http://"), "host", "to"))
-    there = F.concat(*host_and_path(to))
-    return found.select(F.concat("host", "path").alias("a"), there.alias("b")).where("a <> '' and b <> '' and a <> b")
+        ~F.col("to").rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.concat(F.lit("http://"), "host", there, query))
+    return found.select("a", address(whole).alias("b")).where("b <> '' and a <> b")
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
@@ -53,7 +77,7 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str, s
 
     The longest rule that covers a page decides. Without one, an allowed alias makes the page
     allowed, else a blocked alias makes it blocked, else it is allowed. `links` has the pairs of
-    equal addresses, a and b; their own rules count whether or not the table has such a page.
+    equal addresses, a and b, with their query strings; their own rules count whether or not the table has such a page.
     """
     def decide(host: Column, path: Column) -> tuple[Column, Column]:
         rule = action = F.lit(None).cast("string")
@@ -64,15 +88,15 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str, s
 
     host, path = host_and_path(F.col("url"))
     rule, action = decide(F.col("host"), F.col("path"))
-    judged = pages.select("page_id", host.alias("host"), path.alias("path")).select(
-        "page_id", "host", "path", rule.alias("rule"), action.alias("action"))
+    judged = pages.select("page_id", host.alias("host"), path.alias("path"), address(F.col("url")).alias("address")).select(
+        "page_id", "host", "path", "address", rule.alias("rule"), action.alias("action"))
     aliases = connected_components(links)
     cut = F.concat(F.lit("http://"), "node")
     _, action = decide(*host_and_path(cut))
     ruled = aliases.select("component", action.alias("action")).groupBy("component").agg(
         F.min("action").alias("inherited")).where("inherited is not null")  # allow sorts before block
     inherited = aliases.join(ruled, "component").select(F.col("node").alias("address"), "inherited")
-    return judged.withColumn("address", F.concat("host", "path")).join(inherited, "address", "left").select(
+    return judged.join(inherited, "address", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("action", "inherited", F.lit("allow")).alias("verdict"))
 
 

@@ -222,6 +222,20 @@ def test_aliases_take_over_decisions_and_allowing_comes_first(spark):
     assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
 
 
+def test_aliases_are_whole_addresses(spark):
+    link = '<link rel="canonical" href="%s">'
+    refresh = '<meta http-equiv="refresh" content="0; url=%s">'
+    pages = spark.createDataFrame([
+        (1, "http://a.org/index.php?id=1#top", link % "http://b.net/es/1"), (2, "http://a.org/index.php?id=2", None),
+        (3, "http://c.org/d/e/old.html", refresh % "next.html"), (4, "http://c.org/d/e/next.html", link % "../up?x=1"),
+        (5, "http://c.org/d/up?x=1", link % "//b.net/fr/"), (6, "http://c.org/d/up", link % "mailto:someone"),
+        (7, "http://c.org", link % "?x=2"), (8, "http://c.org/?x=2", link % "http://b.net/es/2"),
+        (9, "http://e.org/?a=1&b=2", link % "http://b.net/es/3"), (10, "http://e.org/", link % "/?a=1&amp;b=2"),
+    ], "page_id long, url string, html string")
+    found = url_filter.judge_urls(pages, url_filter.page_links(pages)).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == {1, 3, 4, 5, 7, 8, 9, 10}
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where(F.lit(False))
     for work in (suffix_dedup.remove_repeats, ngram_join.group_near_copies, fingerprints.fingerprint_documents,
