@@ -77,11 +77,11 @@ def _profiles(batches):
         common, times = np.unique(grams[distinct[owners]], return_counts=True)
         common, times = common[times > 1], times[times > 1]
         yield pa.RecordBatch.from_arrays([
-            pa.concat_arrays([part.column("doc_id"), pa.nulls(len(common), pa.int64())]),
+            *(pa.concat_arrays([part.column(x), pa.nulls(len(common), pa.int64())]) for x in ("doc_id", "at")),
             pa.array(np.concatenate([keys.view(np.int64), common.view(np.int64)])),
             pa.array(np.concatenate([sizes, times])),
             pa.concat_arrays([pa.array(bands.reshape(n, BANDS).tolist(), pa.list_(pa.int32())),
-                              pa.nulls(len(common), pa.list_(pa.int32()))])], names=["doc_id", "key", "size", "bands"])
+                              pa.nulls(len(common), pa.list_(pa.int32()))])], names=["doc_id", "at", "key", "size", "bands"])
 
 
 def _prefixes(frequent: np.ndarray, counts: np.ndarray, buckets: int):
@@ -181,11 +181,12 @@ def _verified(batches):
 
 
 def _verify(pairs: DataFrame, docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Links a, b among pairs of keys; `ids` names one document for each key."""
-    one, other = (ids.select(F.col("key").alias(x), F.col("doc_id").alias(f"id_{x}")) for x in "ab")
-    texts = docs.select("doc_id", "text")
-    rows = pairs.join(one, "a").join(other, "b").join(texts.withColumnsRenamed({"doc_id": "id_a", "text": "text_a"}), "id_a")
-    rows = rows.join(texts.withColumnsRenamed({"doc_id": "id_b", "text": "text_b"}), "id_b")
+    """Links a, b among pairs of keys; `ids` names one text for each key."""
+    one, other = (ids.select(F.col("key").alias(x), F.col("at").alias(f"id_{x}")) for x in "ab")
+    texts = docs.where("doc_id is not null").select("at", "text").union(
+        docs.where("doc_id is null").select("at", "text").dropDuplicates(["at"]))
+    rows = pairs.join(one, "a").join(other, "b").join(texts.withColumnsRenamed({"at": "id_a", "text": "text_a"}), "id_a")
+    rows = rows.join(texts.withColumnsRenamed({"at": "id_b", "text": "text_b"}), "id_b")
     return stored(rows.select("a", "b", "text_a", "text_b").mapInArrow(_verified, "a long, b long"))
 
 
@@ -194,15 +195,16 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
 
     Shingles are SHINGLE words in a row, or all words of a shorter text; ASCII letters count as lower
     case. Texts without words, and null ones, have no shingles and are alone. Documents are known by
-    doc_id: rows that repeat one get the same group if their texts are near-copies, and rows without
-    one are grouped with the others but never verified on their own text.
+    doc_id: rows that repeat one get the same group if their texts are near-copies. Rows without one
+    are grouped with the others, and known by a hash of their text.
     """
     with small_batches(docs.sparkSession):
         return _group(docs.select(F.col("doc_id").cast("long"), "text"))
 
 
 def _group(docs: DataFrame) -> DataFrame:
-    rows = stored(docs.mapInArrow(_profiles, "doc_id long, key long, size long, bands array<int>"))
+    docs = docs.withColumn("at", F.coalesce("doc_id", F.xxhash64("text")))
+    rows = stored(docs.mapInArrow(_profiles, "doc_id long, at long, key long, size long, bands array<int>"))
     profiles = rows.where("bands is not null")
     common = (rows.where("bands is null").groupBy("key").agg(F.sum("size").alias("n"))
               .orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow())
@@ -217,7 +219,7 @@ def _group(docs: DataFrame) -> DataFrame:
         _meetings(frequent, counts), "gram long, key long, size long, pos long, partner long, split boolean"))
 
     ids = profiles.where("size > 0").groupBy("key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+        F.min("at").alias("at"), F.first("size").alias("size"), F.first("bands").alias("bands"))
     links = _verify(_partners(met), docs, ids)
     links = links.union(_verify(_open_pairs(_open(met, links), ids), docs, ids))
 

@@ -85,6 +85,14 @@ def test_near_copies_are_those_of_all_pairs(docs, texts):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_texts_without_id_link_near_copies(spark):
+    one = [f"word{i}" for i in range(100)]
+    changed = lambda *at: " ".join("other" + x if i in at else x for i, x in enumerate(one))
+    rows = [(1, changed()), (None, changed(20, 40)), (None, changed(20, 40)), (2, changed(20, 40, 60, 80))]
+    found = ngram_join.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.component_id for r in found] == [1] * 4
+
+
 def test_leaks_are_the_windows_of_the_items(spark, docs, texts):
     items = [("a", texts[13][20:300]), ("b", "one TWO"), ("c", None), ("d", "..."), ("e", texts[14])]
     found = decontaminate.find_leaks(docs, spark.createDataFrame(items, "item_id string, text string")).collect()
