@@ -25,7 +25,7 @@ def clean(dictionary: DataFrame) -> DataFrame:
 
 def labels(dictionary: DataFrame) -> DataFrame:
     """One row per label with its category."""
-    return bounded_broadcast(clean(dictionary).select("label", "category").distinct())
+    return bounded_broadcast(clean(dictionary).select("label", "category").distinct(), source=dictionary)
 
 
 def properties(dictionary: DataFrame) -> DataFrame:
@@ -34,14 +34,14 @@ def properties(dictionary: DataFrame) -> DataFrame:
     return bounded_broadcast(
         clean(dictionary).filter(F.col("kind") == "property").select(
             "label", "category", "name", "data_type", "item_type", "required",
-            "enum_values", "default_value", "system"))
+            "enum_values", "default_value", "system"), source=dictionary)
 
 
 def links(dictionary: DataFrame) -> DataFrame:
     """Link rows: label, name, target_label, required, multiplicity, link_group."""
     return bounded_broadcast(
         clean(dictionary).filter(F.col("kind") == "link").select(
-            "label", "name", "target_label", "required", "multiplicity", "link_group"))
+            "label", "name", "target_label", "required", "multiplicity", "link_group"), source=dictionary)
 
 
 def label_properties(dictionary: DataFrame, label: str) -> list[dict]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,19 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+# What has been proven about tables that plans take many small views of.
+_small: WeakKeyDictionary[DataFrame, bool] = WeakKeyDictionary()
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, source: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
     The proof is a bounded count (``limit(max_rows + 1)``), which stops reading
     as soon as the bound is exceeded.  Larger inputs are returned unmarked and
     Spark plans an ordinary shuffle join (AQE may still broadcast at run time).
+    A view that has no more rows than its ``source`` is proven by counting that once.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    counted = df if source is None else source
+    if counted not in _small:
+        _small[counted] = counted.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _small[counted] else df

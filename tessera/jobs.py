@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import (batches, catalog, delimited, export, files, graph, lifecycle, merge, requests,
                                validation)
-from tessera.plans import cases, search_documents, submissions
+from tessera.plans import cases, changes, search_documents, submissions
 from tessera.sinks import graph_tables, search_index
 from tessera.sources import documents, mapped_xml, xml
 from tessera.sources.tables import Store
@@ -21,6 +21,11 @@ from tessera.sources.tables import Store
 HOT_PROJECT = "KESTREL-LUNG"
 
 
+def _state(spark: SparkSession, root: str, kind: str) -> tuple[Store, str]:
+    """The store and a new folder for the state that a job makes of it."""
+    return Store(spark, root), graph_tables.output_folder(spark, kind)
+
+
 def project_entity_counts(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     return catalog.project_entity_counts(s.graph_nodes, s.projects)
@@ -57,13 +62,12 @@ def batch_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pending_batches(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return batches.pending_batches(s.submitted_docs, s.batch_log)
+    """Batches without a final outcome, as they were before they are run again here."""
+    return changes.run_pending(*_state(spark, root, "pending"))[0]
 
 
 def resolve_dry_runs(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return batches.resolve_dry_runs(requests.parse_requests(s.admin_requests), s.batch_log)
+    return changes.replay_dry_runs(*_state(spark, root, "dry-runs"))
 
 
 def duplicate_file_content(spark: SparkSession, root: str) -> DataFrame:
@@ -96,14 +100,11 @@ def check_project_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mark_deleted(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return requests.mark_deleted(requests.parse_requests(s.admin_requests), s.graph_nodes, s.dictionary)
+    return changes.mark_deleted(*_state(spark, root, "marks"))
 
 
 def delete_empty_containers(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return requests.delete_empty_containers(requests.parse_requests(s.admin_requests), s.programs,
-                                            s.projects, s.graph_edges)
+    return changes.delete_empty_containers(*_state(spark, root, "containers"))
 
 
 def assign_container_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -156,13 +157,13 @@ def assign_entity_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_links(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
-    return validation.resolve_links(_json_entities(s), s.graph_nodes, s.dictionary, s.projects)
+    return validation.resolve_links(_json_entities(s), s.graph_nodes, s.dictionary)
 
 
 def check_link_scope(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     ents = _json_entities(s)
-    resolved = validation.resolve_links(ents, s.graph_nodes, s.dictionary, s.projects)
+    resolved = validation.resolve_links(ents, s.graph_nodes, s.dictionary)
     return validation.check_link_scope(resolved, ents, s.graph_nodes, s.projects)
 
 
@@ -199,11 +200,7 @@ def deletion_dependents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delete_entities(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    reqs = requests.parse_requests(s.admin_requests)
-    deps = graph.deletion_dependents(reqs, s.graph_nodes, s.graph_edges, s.dictionary, s.projects,
-                                     s.programs)
-    return requests.delete_entities(reqs, s.graph_nodes, s.dictionary, s.projects, deps)
+    return changes.delete_entities(*_state(spark, root, "deletes"))
 
 
 def find_table_paths(spark: SparkSession, root: str) -> DataFrame:
@@ -351,38 +348,39 @@ def check_file_checksums(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_files(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    m = _file_matches(s)
-    out = files.register_files(m, files.check_file_checksums(m, s.file_index), s.projects, s.programs)
-    return out.select("batch_id", "doc_name", "row_no", "md5", "size", "alias", "acl", "authz", "urls")
+    store, folder = _state(spark, root, "file-index")
+    m = _file_matches(store)
+    new = files.register_files(m, files.check_file_checksums(m, store.file_index), store.projects, store.programs)
+    key = ["batch_id", "doc_name", "row_no"]
+    new = new.join(validation.assign_entity_ids(_json_entities(store), store.graph_nodes), key, "left")
+    new = new.withColumn("did", F.coalesce("did", "node_id")).drop("node_id")
+    return changes.change_records(store, folder, registered=new).drop("did")
 
 
 def claim_uploads(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return files.claim_uploads(_file_matches(s), s.file_index, s.projects, s.programs)
+    store, folder = _state(spark, root, "file-index")
+    claims = files.claim_uploads(_file_matches(store), store.file_index, store.projects, store.programs)
+    return changes.change_records(store, folder, claimed=claims)
 
 
 def update_file_records(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return files.update_file_records(_file_matches(s), s.graph_nodes, s.file_index)
+    store, folder = _state(spark, root, "file-index")
+    updates = files.update_file_records(_file_matches(store), store.graph_nodes, store.file_index)
+    return changes.change_records(store, folder, updated=updates)
 
 
 def apply_file_actions(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return files.apply_file_actions(s.file_actions, s.graph_nodes, s.file_index, s.dictionary)
+    return changes.apply_file_actions(*_state(spark, root, "file-actions"))
 
 
 # -------------------------------------------------------------- lifecycle
 
 def clear_fields(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return lifecycle.clear_fields(requests.parse_requests(s.admin_requests), s.graph_nodes, s.dictionary)
+    return changes.clear_fields(*_state(spark, root, "clears"))
 
 
 def submit_entities(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return lifecycle.submit_entities(requests.parse_requests(s.admin_requests), s.projects, s.graph_nodes,
-                                     s.dictionary)
+    return changes.submit_projects(*_state(spark, root, "submissions"))[0]
 
 
 def submission_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -393,32 +391,26 @@ def submission_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def version_nodes(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    reqs = requests.parse_requests(s.admin_requests)
-    changed = lifecycle.submit_entities(reqs, s.projects, s.graph_nodes, s.dictionary)
-    return lifecycle.version_nodes(changed, s.graph_nodes, reqs)
+    return changes.submit_projects(*_state(spark, root, "submissions"))[1]
 
 
 def transition_projects(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return lifecycle.transition_projects(requests.parse_requests(s.admin_requests), s.projects)
+    return changes.transition_projects(*_state(spark, root, "projects"))
 
 
 def upsert_programs(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return lifecycle.upsert_programs(requests.parse_requests(s.admin_requests), s.programs)
+    return changes.upsert_programs(*_state(spark, root, "programs"))
 
 
 def upsert_projects(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return lifecycle.upsert_projects(requests.parse_requests(s.admin_requests), s.projects, s.programs)
+    return changes.upsert_projects(*_state(spark, root, "projects"))
 
 
 # ----------------------------------------------------------------- merges
 
 def insert_entities(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return merge.insert_entities(_json_entities(s), s.graph_nodes)
+    store, folder = _state(spark, root, "insert-entities")
+    return changes.insert_entities(store, folder, _json_entities(store))
 
 
 def apply_system_properties(spark: SparkSession, root: str) -> DataFrame:
@@ -429,31 +421,18 @@ def apply_system_properties(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_links(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    ents = _json_entities(s)
-    lookups = validation.lookup_nodes(ents, s.graph_nodes)
-    resolved = validation.resolve_links(ents, s.graph_nodes, s.dictionary, s.projects)
-    return merge.merge_links(ents, lookups, resolved, s.graph_edges, s.dictionary)
-
-
-def _patch_targets(s: Store) -> DataFrame:
-    ents = _json_entities(s)
-    return merge.patch_targets(ents, validation.lookup_nodes(ents, s.graph_nodes),
-                               validation.assign_entity_ids(ents, s.graph_nodes), s.graph_nodes)
+    store, folder = _state(spark, root, "merge-links")
+    return changes.merge_links(store, folder, _json_entities(store))
 
 
 def change_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    return merge.change_snapshots(_patch_targets(s), s.graph_nodes, s.dictionary)
+    store, folder = _state(spark, root, "snapshots")
+    return changes.record_changes(store, folder, _json_entities(store))
 
 
 def upsert_entities(spark: SparkSession, root: str) -> DataFrame:
-    s = Store(spark, root)
-    out = merge.upsert_entities(_patch_targets(s), s.graph_nodes, s.dictionary)
-    stored = s.graph_nodes.select("node_id", F.lit("update").alias("action"))
-    return (out.join(stored, "node_id", "left")
-            .select("project_id", "label", "submitter_id", "props", "state",
-                    F.coalesce("action", F.lit("create")).alias("action")))
+    store, folder = _state(spark, root, "upsert-entities")
+    return changes.upsert_entities(store, folder, _json_entities(store))
 
 
 # -------------------------------------------------------------------- xml
@@ -499,7 +478,7 @@ class _Submission:
     def __init__(self, spark: SparkSession, root: str):
         s = self.store = Store(spark, root)
         self.docs = submissions.submission_documents(s.submitted_docs)
-        self.entities = submissions.staged_entities(self.docs, s.dictionary)
+        self.entities = submissions.staged_entities(self.docs, s.dictionary, s.xml_mapping)
         self.findings = submissions.entity_findings(self.entities, s.graph_nodes, s.dictionary, s.projects,
                                                     s.file_index)
         self.report = submissions.entity_report(self.entities, self.findings, s.graph_nodes)
@@ -524,24 +503,13 @@ def _summary(run: _Submission) -> DataFrame:
 
 
 def apply_batches(spark: SparkSession, root: str) -> DataFrame:
-    run = _Submission(spark, root)
-    s = run.store
-    inputs = submissions.CommitInputs(run.entities, _summary(run).checkpoint(), s.graph_nodes)
-    return submissions.committed_nodes(inputs, s.graph_nodes, s.dictionary)
+    """Commit all pending batches and return the node rows that they wrote."""
+    return changes.run_pending(*_state(spark, root, "batches"))[1].nodes
 
 
 def ingest_submissions(spark: SparkSession, root: str) -> DataFrame:
-    """Whole submission run: writes the committed nodes, edges and batch-log rows
-    to a fresh output folder and returns every batch's outcome."""
-    run = _Submission(spark, root)
-    s = run.store
-    summary = _summary(run).checkpoint()
-    inputs = submissions.CommitInputs(run.entities, summary, s.graph_nodes)
-    return submissions.write_run(
-        spark, graph_tables.output_folder(spark, "ingest"), summary,
-        submissions.committed_nodes(inputs, s.graph_nodes, s.dictionary),
-        submissions.committed_edges(inputs, s.graph_nodes, s.graph_edges, s.dictionary, s.projects),
-        submissions.batch_log_rows(summary, s.submitted_docs))
+    """Run all pending batches, from their documents to a new state of the graph, and return their outcomes."""
+    return changes.run_pending(*_state(spark, root, "ingest"))[1].summary
 
 
 def _submitted_xml(s: Store) -> DataFrame:
@@ -575,5 +543,6 @@ def xml_link_attributes(spark: SparkSession, root: str) -> DataFrame:
 def check_allowlist(spark: SparkSession, root: str) -> DataFrame:
     """New cases of submissions that the subject registry does not list."""
     s = Store(spark, root)
-    entities = submissions.staged_entities(submissions.submission_documents(s.submitted_docs), s.dictionary)
+    entities = submissions.staged_entities(submissions.submission_documents(s.submitted_docs), s.dictionary,
+                                           s.xml_mapping)
     return validation.check_allowlist(entities, s.graph_nodes, s.subject_registry)

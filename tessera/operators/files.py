@@ -263,6 +263,36 @@ def update_file_records(matches: DataFrame, nodes: DataFrame, file_index: DataFr
                     F.when(~ok, F.lit("INVALID_PERMISSIONS")).alias("error_type"))
 
 
+def merge_records(file_index: DataFrame, registered: DataFrame | None = None, claimed: DataFrame | None = None,
+                  updated: DataFrame | None = None) -> DataFrame:
+    """Whole index rows of all records that submissions register, claim or give new urls.
+
+    Takes the rows of :func:`register_files`, :func:`claim_uploads` and :func:`update_file_records`; those
+    with an error change nothing.  Where several change a record, each column has its latest value in
+    batch, document and row order, which is one aggregation per record.
+    """
+    columns = ["md5", "size", "alias", "acl", "authz", "urls"]
+    changes = None
+    for rows in (registered, claimed, updated):
+        if rows is not None:
+            if "error_type" in rows.columns:
+                rows = rows.filter(F.col("error_type").isNull())
+            types = {f.name: f.dataType for f in file_index.schema.fields}
+            rows = rows.filter(F.col("did").isNotNull()).select(
+                "did", F.struct("batch_id", "doc_name", "row_no").alias("_seq"), F.lit(rows is not updated).alias("_owned"),
+                *[(F.col(c) if c in rows.columns else F.lit(None)).cast(types[c]).alias(c) for c in columns])
+            changes = rows if changes is None else changes.unionByName(rows)
+    latest = changes.groupBy("did").agg(
+        F.bool_or("_owned").alias("_owned"),
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("_seq"))).alias(f"_{c}") for c in columns])
+    merged = latest.join(file_index, "did", "left")
+    value = {c: F.coalesce(f"_{c}", c) for c in columns}
+    value["urls"] = F.coalesce(value["urls"], F.array().cast("array<string>"))
+    value["uploader"] = F.when(~F.col("_owned"), F.col("uploader"))
+    value["updated_ts"] = F.current_timestamp()
+    return merged.select([value.get(c, F.col(c)).alias(c) for c in file_index.columns])
+
+
 # ------------------------------------------------------------ storage actions
 
 ACTION_NEEDS = {

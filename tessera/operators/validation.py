@@ -261,8 +261,12 @@ def assign_entity_ids(entities: DataFrame, nodes: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------- links
 
-def link_references(entities: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """One row per (entity, link, distinct reference object) with the parsed probe."""
+def link_references(entities: DataFrame, dictionary: DataFrame, containers: bool = False) -> DataFrame:
+    """One row per (entity, link, distinct reference object) with the parsed probe.
+
+    An object is a reference when it has an id or a submitter_id; with ``containers`` also when it
+    has the ``code`` of a project.
+    """
     e = entity_rows(entities).filter(F.col("label").isNotNull() & F.col("is_object"))
     lk = dd.links(dictionary).select("label", F.col("name").alias("link_name"), "target_label")
     vals = (e.select(*ENTITY_KEY, "label", "project_id", F.explode("fields").alias("link_name", "v"))
@@ -276,7 +280,8 @@ def link_references(entities: DataFrame, dictionary: DataFrame) -> DataFrame:
         *ENTITY_KEY, "project_id", "link_name", "target_label",
         F.to_json("r").alias("ref"),
         jsonv.as_string(rm["id"]).alias("ref_id"),
-        jsonv.as_string(F.coalesce(rm["submitter_id"], rm["code"])).alias("ref_sid"),
+        jsonv.as_string(F.coalesce(rm["submitter_id"], rm["code"]) if containers else rm["submitter_id"])
+        .alias("ref_sid"),
         F.coalesce(jsonv.as_string(rm["project_id"]), F.col("project_id")).alias("ref_project"))
     return (refs.filter(F.col("ref_id").isNotNull() | F.col("ref_sid").isNotNull())
             .dropDuplicates([*ENTITY_KEY, "link_name", "ref"]))
@@ -290,14 +295,14 @@ def link_candidates(nodes: DataFrame, projects: DataFrame) -> DataFrame:
 
 
 def resolve_links(entities: DataFrame, nodes: DataFrame, dictionary: DataFrame,
-                  projects: DataFrame) -> DataFrame:
-    """Resolve parent references to stored or same-batch entities.
+                  projects: DataFrame | None = None) -> DataFrame:
+    """Resolve parent references to stored or same-batch entities, and to ``projects`` where given.
 
     Exactly one candidate gives dst_id; none or several give INVALID_LINK.
     Same-batch candidates carry the ids of :func:`assign_entity_ids`.
     """
-    refs = link_references(entities, dictionary)
-    stored = link_candidates(nodes, projects)
+    refs = link_references(entities, dictionary, containers=projects is not None)
+    stored = node_keys(nodes) if projects is None else link_candidates(nodes, projects)
     batch_ids = assign_entity_ids(entities, nodes)
     batch = (with_probe(entities).join(batch_ids, ENTITY_KEY)
              .select(F.col("batch_id").alias("c_batch"), "node_id", F.col("project_id").alias("n_project"),

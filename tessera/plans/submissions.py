@@ -3,8 +3,7 @@
 The plan stages every submitted document (JSON, TSV, CSV and the documents
 embedded in bulk envelopes) into one entity frame, runs every validator over
 it, and reduces the findings to one report row per entity and one summary row
-per batch.  Batches whose entities all pass, and that are not dry runs, are
-merged into the stored graph.
+per batch.
 
 Every step is a DataFrame plan keyed by (batch_id, doc_name, row_no).  Errors
 of one entity are gathered by a group-by on that key (bounded by the entity's
@@ -14,7 +13,7 @@ third of all entities is combined map-side before its single output row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import dictionary as dd
@@ -24,7 +23,8 @@ from tessera.operators import delimited, files, merge, validation
 from tessera.operators.requests import REQUIRED_STATE
 from tessera.operators.validation import ENTITY_KEY, has_value
 from tessera.session import ensure_checkpoint_dir
-from tessera.sources import documents
+from tessera.sources import documents, mapped_xml
+from tessera.sources.xml import _json_string as json_string
 
 ERROR_TYPE = "struct<error_type:string,name:string,message:string>"
 SUBMISSION_FORMATS = ("json", "tsv", "csv", "bulk")
@@ -33,21 +33,46 @@ SUBMISSION_FORMATS = ("json", "tsv", "csv", "bulk")
 # ----------------------------------------------------------------- staging
 
 def submission_documents(submitted_docs: DataFrame) -> DataFrame:
-    """Submitted JSON, TSV and CSV documents plus the valid documents of bulk
+    """Submitted JSON, TSV, CSV and XML documents plus the valid documents of bulk
     envelopes, with a ``bulk_name`` naming the envelope (NULL otherwise)."""
-    docs = documents.documents_of_format(submitted_docs, *SUBMISSION_FORMATS)
+    docs = documents.documents_of_format(submitted_docs, *SUBMISSION_FORMATS, "xml")
     bulk = docs.filter(F.lower("doc_format") == "bulk")
     plain = (docs.filter(F.lower("doc_format") != "bulk")
              .select(*documents.DOC_COLUMNS, "body", F.lit(None).cast("string").alias("bulk_name")))
     return plain.unionByName(documents.embedded_documents(documents.bulk_envelopes(bulk)))
 
 
-def staged_entities(docs: DataFrame, dictionary: DataFrame) -> DataFrame:
+def xml_entities(docs: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Entities of XML documents in the shape of :func:`documents.json_entities`.
+
+    The mapping table says which elements are entities.  A document that is not XML gives one row with
+    an ``error``; rows are numbered by label and key.
+    """
+    named = docs.withColumn("_doc", F.to_json(F.array(F.col("batch_id").cast("string"), F.col("doc_name"))))
+    found = mapped_xml.read_entities(named.select(F.col("_doc").alias("doc_id"), "project_id", "body",
+                                                  F.lit("submission").alias("doc_kind")), mapping)
+    given = F.filter(F.array(*[F.struct(F.lit(key).alias("key"), F.col(c).alias("value")) for key, c in (
+        ("type", "label"), ("id", "id"), ("submitter_id", "submitter_id"))]), lambda e: e["value"].isNotNull())
+    own = F.map_from_entries(F.transform(given, lambda e: F.struct(e["key"], F.parse_json(json_string(e["value"])))))
+    parents = F.map_from_entries(F.transform("links", lambda x: F.struct(
+        x["name"], F.parse_json(F.to_json(F.map_from_arrays(F.array(x["key"]), F.array(x["value"])))))))
+    fields = F.map_concat(own, F.try_variant_get(F.parse_json("props"), "$", "map<string,variant>"), parents)
+    order = Window.partitionBy("doc_id").orderBy("label", "submitter_id", "id")
+    rows = found.select(F.col("doc_id").alias("_doc"), F.when(F.col("label").isNotNull(), F.row_number().over(order) - 1)
+                        .alias("row_no"), "label", F.when(F.col("label").isNotNull(), fields).alias("fields"),
+                        F.when(F.col("label").isNull(), "document is not well-formed XML").alias("error"))
+    return named.join(rows, "_doc").select(
+        *documents.DOC_COLUMNS, "row_no", F.to_variant_object("fields").alias("entity_v"),
+        F.col("label").isNotNull().alias("is_object"), "fields", "error", "label")
+
+
+def staged_entities(docs: DataFrame, dictionary: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
     """One frame of submitted entities from every format.
 
     JSON entities keep their parsed values; delimited rows are typed by the
     dictionary into the same MAP<STRING, VARIANT> shape, so every validator
-    serves both.  Rejected JSON documents stay as rows with an ``error``.
+    serves both.  Rejected documents stay as rows with an ``error``.  XML documents are
+    read where their ``mapping`` is given.
 
     Every validator reads this frame, so it is parsed once and checkpointed to
     reliable storage: later plans start from the stored result instead of
@@ -58,7 +83,10 @@ def staged_entities(docs: DataFrame, dictionary: DataFrame) -> DataFrame:
     rows = documents.parse_delimited_documents(docs.filter(fmt.isin("tsv", "csv")))
     routed = delimited.route_by_type(delimited.normalize_rows(rows), dictionary)
     ensure_checkpoint_dir(docs.sparkSession)
-    return js.unionByName(delimited.delimited_entities(routed, dictionary)).checkpoint()
+    staged = js.unionByName(delimited.delimited_entities(routed, dictionary))
+    if mapping is not None:
+        staged = staged.unionByName(xml_entities(docs.filter(fmt == "xml"), mapping))
+    return staged.checkpoint()
 
 
 # --------------------------------------------------------------- findings
@@ -119,8 +147,9 @@ def entity_findings(entities: DataFrame, nodes: DataFrame, dictionary: DataFrame
                  "index record checksum or size differs"),
         _finding(sysprops.filter(F.col("outcome") == "INVALID_PERMISSIONS"), "INVALID_PERMISSIONS",
                  F.col("name"), "system property cannot be changed"),
-        _finding(lookups.filter(F.col("match_count") > 1), "NOT_UNIQUE", None,
-                 "matches several stored entities"),
+        _finding(merge.stored_matches(entities.filter(F.col("role") == "update"), nodes)
+                 .filter(F.col("error_type").isNotNull()), F.col("error_type"), None,
+                 "its key or id belongs to another stored entity"),
     ]
     warnings = [
         _finding(sysprops.filter(F.col("outcome") == "warning"), "WARNING", F.col("name"),
@@ -195,7 +224,8 @@ def entity_report(entities: DataFrame, findings: DataFrame, nodes: DataFrame) ->
 
 def batch_summary(submitted_docs: DataFrame, report: DataFrame, errors: DataFrame) -> DataFrame:
     """One row per batch: success, batch-level error count, invalid entities and
-    the created, updated and deleted counts a successful batch commits.
+    the created, updated and deleted counts a successful batch commits.  A batch
+    without entities has nothing to commit and fails.
 
     Dry runs report the counts they would commit.  Submission batches never
     delete; deletions arrive as admin requests.
@@ -211,7 +241,7 @@ def batch_summary(submitted_docs: DataFrame, report: DataFrame, errors: DataFram
     errs = errors.groupBy("batch_id").agg(F.count(F.lit(1)).alias("batch_error_count"))
     j = batches.join(ents, "batch_id", "left").join(errs, "batch_id", "left").fillna(
         0, ["entity_count", "invalid_entity_count", "_creates", "_updates", "batch_error_count"])
-    success = (F.col("batch_error_count") == 0) & (F.col("invalid_entity_count") == 0)
+    success = (F.col("batch_error_count") == 0) & (F.col("invalid_entity_count") == 0) & (F.col("entity_count") > 0)
     return j.select("batch_id", "project_id", "role", "is_dry_run", "document_count", success.alias("success"),
                     "batch_error_count", "entity_count", "invalid_entity_count",
                     F.when(success, F.col("_creates")).otherwise(0).alias("created_count"),
@@ -255,108 +285,13 @@ def bulk_summary(submitted_docs: DataFrame, docs: DataFrame, entities: DataFrame
             .withColumn("success", F.col("failed_documents") == 0))
 
 
-# ------------------------------------------------------------------ commits
-
 def accepted_batches(summary: DataFrame) -> DataFrame:
     """Batches that commit: every entity valid, no batch-level error, not a dry run."""
     return summary.filter(F.col("success") & ~F.col("is_dry_run")).select("batch_id")
 
 
-def _stored_properties(dictionary: DataFrame) -> DataFrame:
-    """(label, names) of the properties an entity's props keep."""
-    return bounded_broadcast(
-        dd.properties(dictionary).filter(~F.col("system") & ~F.col("name").isin("type", "submitter_id"))
-        .groupBy("label").agg(F.collect_set("name").alias("_names")))
-
-
-class CommitInputs:
-    """Entities of the accepted batches with their ids, stored matches and
-    refused inserts, each computed once and checkpointed for the node and edge
-    merges that both read them."""
-
-    def __init__(self, entities: DataFrame, summary: DataFrame, nodes: DataFrame):
-        self.entities = entities.join(accepted_batches(summary), "batch_id", "left_semi").checkpoint()
-        self.ids = validation.assign_entity_ids(self.entities, nodes).checkpoint()
-        self.lookups = validation.lookup_nodes(self.entities, nodes).checkpoint()
-        self.refused = merge.refused_inserts(self.entities, nodes).select(*ENTITY_KEY).checkpoint()
-
-    def creates(self) -> DataFrame:
-        """Create-batch entities that are inserted, with their node id."""
-        return (validation.entity_rows(self.entities).filter(F.col("role") == "create")
-                .join(self.refused, ENTITY_KEY, "left_anti").join(self.ids, ENTITY_KEY))
-
-
-def committed_nodes(inputs: CommitInputs, nodes: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Node rows written by the accepted batches, one per node.
-
-    Create batches insert their entities (an entity whose key an earlier
-    entity already inserts is left out); update batches patch stored nodes in
-    batch, document and row order and create the unmatched ones.  ``change``
-    says which.
-    """
-    creates = inputs.creates().join(_stored_properties(dictionary), "label", "left")
-    kept = F.map_filter("fields", lambda k, v: F.coalesce(F.array_contains(F.col("_names"), k), F.lit(False))
-                        & ~F.is_variant_null(v))
-    inserted = creates.select(
-        "node_id", "label", "project_id", documents.field_string("submitter_id").alias("submitter_id"),
-        F.lit("validated").alias("state"), F.to_json(kept).alias("props"), "batch_id",
-        F.lit("created").alias("change"))
-    targets = merge.patch_targets(inputs.entities, inputs.lookups, inputs.ids, nodes)
-    last_batch = targets.groupBy(F.col("target_id").alias("node_id")).agg(F.max("batch_id").alias("batch_id"))
-    patched = (merge.upsert_entities(targets, nodes, dictionary).join(last_batch, "node_id")
-               .join(nodes.select("node_id", F.lit(True).alias("_stored")), "node_id", "left")
-               .withColumn("change", F.when(F.col("_stored"), "updated").otherwise("created")).drop("_stored"))
-    return inserted.unionByName(patched)
-
-
-def committed_edges(inputs: CommitInputs, nodes: DataFrame, edges: DataFrame, dictionary: DataFrame,
-                    projects: DataFrame) -> DataFrame:
-    """Edges of the nodes the accepted batches write.
-
-    Created entities link to every resolved parent; updated nodes keep their
-    stored links, gain the new ones, and lose a link name set to JSON null.
-    """
-    resolved = (validation.resolve_links(inputs.entities, nodes, dictionary, projects)
-                .filter(F.col("dst_id").isNotNull()).checkpoint())
-    created = (inputs.creates().select(*ENTITY_KEY, F.col("node_id").alias("src_id"))
-               .join(resolved, ENTITY_KEY).select("src_id", "link_name", "dst_id"))
-    updated = merge.merge_links(inputs.entities, inputs.lookups, resolved, edges, dictionary)
-    return created.unionByName(updated).distinct()
-
-
-def batch_log_rows(summary: DataFrame, submitted_docs: DataFrame) -> DataFrame:
-    """Batch-log rows of this run: SUCCEEDED when the batch passes, else FAILED."""
-    ts = submitted_docs.groupBy("batch_id").agg(F.max("received_ts").alias("created_ts"),
-                                                F.min("submitter").alias("submitter"))
-    return (summary.join(ts, "batch_id", "left")
-            .select("batch_id", "project_id", "role", "is_dry_run",
-                    F.when(F.col("success"), "SUCCEEDED").otherwise("FAILED").alias("state"),
-                    F.lit(False).alias("closed"), F.lit(None).cast("bigint").alias("committed_by"),
-                    "submitter", "created_ts"))
-
-
-def write_run(spark, folder: str, summary: DataFrame, nodes: DataFrame, edges: DataFrame,
-              log: DataFrame) -> DataFrame:
-    """Write one run's committed nodes, edges and batch-log rows under ``folder``
-    and return the batch outcomes with the numbers of node and edge rows written.
-
-    Nodes are partitioned by project like the stored graph; a retried run
-    writes a new folder, so a half-written one is never mixed into the next.
-    """
-    nodes.write.mode("errorifexists").partitionBy("project_id").parquet(f"{folder}/nodes")
-    edges.write.mode("errorifexists").parquet(f"{folder}/edges")
-    log.write.mode("errorifexists").parquet(f"{folder}/batch_log")
-    written = spark.read.schema(nodes.schema).parquet(f"{folder}/nodes")
-    per_batch = written.groupBy("batch_id").agg(
-        F.count_if(F.col("change") == "created").alias("nodes_created"),
-        F.count_if(F.col("change") == "updated").alias("nodes_updated"))
-    state = spark.read.parquet(f"{folder}/batch_log").select("batch_id", "state")
-    return (summary.join(state, "batch_id").join(per_batch, "batch_id", "left")
-            .fillna(0, ["nodes_created", "nodes_updated"]))
-
-
 def batch_outcomes(submitted_docs: DataFrame, nodes: DataFrame, dictionary: DataFrame, projects: DataFrame,
-                   file_index: DataFrame) -> DataFrame:
+                   file_index: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
     """:func:`batch_summary` of the given documents, from staging to report.
 
     A batch's outcome depends only on its own documents and the stored
@@ -364,7 +299,7 @@ def batch_outcomes(submitted_docs: DataFrame, nodes: DataFrame, dictionary: Data
     the outcome a run over all documents gives.
     """
     docs = submission_documents(submitted_docs)
-    entities = staged_entities(docs, dictionary)
+    entities = staged_entities(docs, dictionary, mapping)
     findings = entity_findings(entities, nodes, dictionary, projects, file_index)
     report = entity_report(entities, findings, nodes)
     return batch_summary(submitted_docs, report, batch_errors(submitted_docs, docs, entities, projects))

@@ -16,11 +16,12 @@ STORE_TABLES = (
 
 
 class Store:
-    """Lazy accessor for the tables under one folder."""
+    """Lazy accessor for the tables under one folder, or under other paths where ``paths`` names them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, paths: dict[str, list[str]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.paths = paths or {}
         self._cache: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -28,7 +29,7 @@ class Store:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(self.path(name))
+            self._cache[name] = self.spark.read.parquet(*self.paths.get(name, [self.path(name)]))
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:

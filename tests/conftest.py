@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from tessera.session import build_session
+from tessera.session import build_session, ensure_checkpoint_dir
 from tessera.sources.tables import STORE_TABLES
 
 
@@ -19,6 +19,7 @@ def data_root() -> str:
 def spark():
     s = build_session("local[4]", shuffle_partitions=8, app_name="tessera-tests")
     s.sparkContext.setLogLevel("ERROR")
+    ensure_checkpoint_dir(s)
     yield s
     s.stop()
 
@@ -75,3 +76,8 @@ def make_docs(spark, docs):
     ts = dt.datetime(2024, 1, 1)
     return spark.createDataFrame(
         [(b, n, f, "P-ONE", "create", False, "tester", ts, body) for b, n, f, body in docs], DOC_SCHEMA)
+
+
+@pytest.fixture(scope="session")
+def dictionary(spark, small_root):
+    return spark.read.parquet(os.path.join(small_root, "dictionary.parquet"))

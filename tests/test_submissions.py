@@ -95,19 +95,6 @@ def test_bulk_summary_counts_failed_documents(run):
     assert [d.success for d in row.documents] == [True, False]
 
 
-def test_commit_writes_only_accepted_batches(run):
-    s = run["store"]
-    inputs = submissions.CommitInputs(run["entities"], run["summary"], s.graph_nodes)
-    nodes = submissions.committed_nodes(inputs, s.graph_nodes, s.dictionary).collect()
-    assert sorted((r.batch_id, r.submitter_id, r.change) for r in nodes) == [
-        (1, "t-case-1", "created"), (1, "t-sample-1", "created")]
-    edges = submissions.committed_edges(inputs, s.graph_nodes, s.graph_edges, s.dictionary,
-                                        s.projects).collect()
-    ids = {r.submitter_id: r.node_id for r in nodes}
-    assert (ids["t-sample-1"], "cases", ids["t-case-1"]) in {(e.src_id, e.link_name, e.dst_id) for e in edges}
-    assert {e.src_id for e in edges} == set(ids.values())
-
-
 def test_unknown_row_types_are_dropped(spark, small_root):
     s = Store(spark, small_root)
     docs = _docs(spark, [(9, "x.csv", "csv", LUNG, "type,submitter_id\nnot_a_type,a\n,b")])
