@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
 
 def integer_json(text: Column) -> Column:
     """JSON form of a signed run of digits of any length; null for other text."""
@@ -12,6 +14,12 @@ def integer_json(text: Column) -> Column:
     return F.when(text.rlike(r"^[+-]?\d+$"), F.when(digits == "-0", "0").otherwise(digits))
 
 
+def truncated_json(text: Column) -> Column:
+    """JSON form of the whole part of a decimal number, with all its digits; null for other text."""
+    whole = integer_json(F.regexp_extract(text, r"^([+-]?\d+)(\.\d*)?$", 1))
+    return F.coalesce(whole, F.when(text.rlike(NUMBER_TEXT), text.try_cast("double").try_cast("bigint").cast("string")))
+
+
 def number_json(text: Column) -> Column:
     """JSON form of a decimal number: whole ones as integers; null for overflow and other text."""
     value = text.try_cast("double")

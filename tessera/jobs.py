@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tessera.operators import (batches, catalog, delimited, export, files, graph, lifecycle, merge, requests,
                                validation)
 from tessera.plans import cases, changes, search_documents, submissions
-from tessera.sinks import graph_tables, search_index
-from tessera.sources import documents, mapped_xml, xml
+from tessera.session import ensure_checkpoint_dir
+from tessera.sinks import exports, graph_tables, search_index
+from tessera.sources import documents, inference, mapped_xml, xml
 from tessera.sources.tables import Store
 
 HOT_PROJECT = "KESTREL-LUNG"
@@ -23,6 +24,7 @@ HOT_PROJECT = "KESTREL-LUNG"
 
 def _state(spark: SparkSession, root: str, kind: str) -> tuple[Store, str]:
     """The store and a new folder for the state that a job makes of it."""
+    ensure_checkpoint_dir(spark)
     return Store(spark, root), graph_tables.output_folder(spark, kind)
 
 
@@ -126,6 +128,20 @@ def parse_json_documents(spark: SparkSession, root: str) -> DataFrame:
     return documents.parse_json_documents(_json_entities(Store(spark, root)))
 
 
+def infer_json_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and types of the submitted entities of each type, also written as one typed table per type."""
+    folder = graph_tables.output_folder(spark, "json-tables")
+    entities = _json_entities(Store(spark, root)).select(*inference.ENTITY, "label", "entity_v").checkpoint()
+    fields = inference.infer_fields(entities).checkpoint()
+    by_label: dict[str, list] = {}
+    for row in fields.collect():  # a few rows for each type
+        by_label.setdefault(row.label, []).append(row)
+    for n, (label, rows) in enumerate(sorted(by_label.items())):
+        # Types are free text here, so folders are numbered and the rows name their type.
+        inference.typed_table(entities, rows, label).write.mode("errorifexists").parquet(f"{folder}/table-{n}")
+    return fields
+
+
 def check_identity(spark: SparkSession, root: str) -> DataFrame:
     s = Store(spark, root)
     return validation.check_identity(_json_entities(s), s.dictionary)
@@ -255,15 +271,28 @@ EXPORT_LABEL = "sample"
 
 
 def export_json(spark: SparkSession, root: str) -> DataFrame:
+    """JSON records of one type and project, also written as one record per line."""
     s = Store(spark, root)
-    return export.export_json(s.graph_nodes, s.graph_edges, s.dictionary, s.projects, s.programs,
-                              EXPORT_LABEL, HOT_PROJECT)
+    found = export.export_json(s.graph_nodes, s.graph_edges, s.dictionary, s.projects, s.programs,
+                               EXPORT_LABEL, HOT_PROJECT)
+    folder = graph_tables.output_folder(spark, "export-json")
+    found.select("record").write.mode("errorifexists").text(folder)
+    return spark.read.text(folder).select(F.get_json_object("value", "$.id").alias("id"), F.col("value").alias("record"))
 
 
 def export_delimited(spark: SparkSession, root: str) -> DataFrame:
+    """Text cells of one type and project, also written as one TSV file that can be submitted again."""
     s = Store(spark, root)
-    return export.export_delimited(s.graph_nodes, s.graph_edges, s.dictionary, s.projects, s.programs,
-                                   EXPORT_LABEL, HOT_PROJECT)
+    ensure_checkpoint_dir(spark)
+    found = export.export_delimited(s.graph_nodes, s.graph_edges, s.dictionary, s.projects, s.programs,
+                                    EXPORT_LABEL, HOT_PROJECT).checkpoint()
+    rows = found.select("*", F.lit(HOT_PROJECT).alias("request_id"), F.lit(EXPORT_LABEL).alias("label"),
+                        F.lit("tsv").alias("format"))
+    exports.write_files(exports.delimited_files(rows), graph_tables.output_folder(spark, "export-tsv"))
+    columns = export.delimited_columns(s.dictionary).filter(F.col("label") == EXPORT_LABEL).first()
+    links = [f"{link}_{part}" for link in columns.links for part in ("id", "submitter_id")]
+    names = ["type", "id", "project_id", "submitter_id", *columns.names, *links]
+    return found.select([F.col("cells")[i].alias(name) for i, name in enumerate(names)])
 
 
 def get_entities(spark: SparkSession, root: str) -> DataFrame:
@@ -273,11 +302,20 @@ def get_entities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_subgraph(spark: SparkSession, root: str) -> DataFrame:
+    """Entities of each export request, also written as its files: one per type, or one JSON list."""
     s = Store(spark, root)
     reqs = requests.parse_requests(s.admin_requests)
     deep = graph.descendants(reqs, s.graph_nodes, s.graph_edges, s.dictionary)
-    return export.export_subgraph(reqs, s.graph_nodes, s.graph_edges, s.dictionary, s.projects,
-                                  s.programs, deep)
+    found = export.export_subgraph(reqs, s.graph_nodes, s.graph_edges, s.dictionary, s.projects, s.programs,
+                                   deep).checkpoint()
+    folder = graph_tables.output_folder(spark, "export-files")
+    tables = found.filter(F.col("format").isin("tsv", "csv"))
+    children = s.graph_nodes.join(tables.select("node_id").distinct(), "node_id")
+    cells = export.delimited_cells(children, s.graph_nodes, s.graph_edges, s.dictionary, s.projects, s.programs)
+    lines = exports.delimited_files(tables.join(cells, "node_id")).unionByName(
+        exports.json_lists(found.filter(F.col("format") == "json")))
+    exports.write_files(lines, folder)
+    return found
 
 
 # --------------------------------------------------------------- delimited
@@ -430,6 +468,11 @@ def change_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return changes.record_changes(store, folder, _json_entities(store))
 
 
+def entity_history(spark: SparkSession, root: str) -> DataFrame:
+    store, folder = _state(spark, root, "history")
+    return changes.entity_history(store, folder, _json_entities(store))
+
+
 def upsert_entities(spark: SparkSession, root: str) -> DataFrame:
     store, folder = _state(spark, root, "upsert-entities")
     return changes.upsert_entities(store, folder, _json_entities(store))

@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import dictionary as dd
-from tessera.functions.numbers import integer_json, number_json
+from tessera.functions.numbers import NUMBER_TEXT, integer_json, number_json, truncated_json
 from tessera.functions.joins import bounded_broadcast
 
 WHITESPACE = " \t\r\n"
 ROW_KEY = ["batch_id", "doc_name", "row_no"]
 INTEGER_TEXT = r"^[+-]?\d+$"
-NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 TRUE_WORDS = ("true", "t", "yes", "y")
 
 
@@ -90,7 +89,7 @@ def split_array_cells(routed: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     def render(x):
         d = x.try_cast("double")
-        return (F.when(it == "integer", F.when(x.rlike(NUMBER_TEXT), d.try_cast("bigint").cast("string")))
+        return (F.when(it == "integer", truncated_json(x))
                 .when(it == "number", F.when(x.rlike(NUMBER_TEXT) & (F.abs(d) < float("inf")), d.cast("string")))
                 .when(it == "boolean", F.when(F.lower(x).isin(*TRUE_WORDS), "true").otherwise("false"))
                 .otherwise(_json_string(x)))
@@ -158,7 +157,7 @@ def _cell_json(text: F.Column, types: F.Column) -> F.Column:
 
     def item(x):
         d = x.try_cast("double")
-        return (F.when(it == "integer", F.when(x.rlike(NUMBER_TEXT), d.try_cast("bigint").cast("string")))
+        return (F.when(it == "integer", truncated_json(x))
                 .when(it == "number", F.when(x.rlike(NUMBER_TEXT) & (F.abs(d) < float("inf")), d.cast("string")))
                 .when(it == "boolean", F.when(F.lower(x).isin(*TRUE_WORDS), "true").otherwise("false"))
                 .otherwise(_json_string(x)))

@@ -109,58 +109,54 @@ def cell_text(v: F.Column, raw_scalar: F.Column) -> F.Column:
             .otherwise(F.to_json(v)))
 
 
-def delimited_columns(dictionary: DataFrame, label: str) -> tuple[list[str], list[str]]:
-    """Property columns (required then optional, each sorted) and link names of a label."""
-    props = [p for p in dd.label_properties(dictionary, label)
-             if not p["system"] and p["name"] not in ("type", "submitter_id", *NEVER_EXPORTED)]
-    required = sorted(p["name"] for p in props if p["required"])
-    optional = sorted(p["name"] for p in props if not p["required"])
-    links = [lk["name"] for lk in dd.label_links(dictionary, label)]
-    return required + optional, links
+def number_as_written(props: F.Column, name: F.Column) -> F.Column:
+    """The digits of a numeric property as they stand in the JSON text, such as 1.50."""
+    before = F.concat(F.lit('(?<!\\\\)"\\Q'), name, F.lit('\\E"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'))
+    return F.call_function("regexp_extract", props, before, F.lit(1))
+
+
+def delimited_columns(dictionary: DataFrame) -> DataFrame:
+    """(label, names, links): the properties of each label that are exported, required ones first, and its links."""
+    rows = dd.clean(dictionary).groupBy("label").agg(
+        F.array_sort(F.collect_list(F.when(
+            (F.col("kind") == "property") & ~F.col("system") & ~F.col("name").isin("type", "submitter_id", *NEVER_EXPORTED),
+            F.struct((~F.col("required")).alias("optional"), "name")))).alias("p"),
+        F.array_sort(F.collect_list(F.when(F.col("kind") == "link", F.col("name")))).alias("links"))
+    return bounded_broadcast(rows.select("label", F.col("p.name").alias("names"), "links"), source=dictionary)
+
+
+def delimited_cells(children: DataFrame, nodes: DataFrame, edges: DataFrame, dictionary: DataFrame,
+                    projects: DataFrame, programs: DataFrame) -> DataFrame:
+    """(node_id, header, cells): each entity as text cells that can be submitted again.
+
+    Columns: type, id, project_id, submitter_id, properties, then ``<link>.id`` and
+    ``<link>.submitter_id``; several parents are joined with commas.
+    """
+    parents = parents_by_link(children, edges, nodes, projects, programs).groupBy("node_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("link_name", "parents"))).alias("_parents"))
+    j = children.join(delimited_columns(dictionary), "label").join(parents, "node_id", "left")
+    j = j.withColumn("_values", F.try_variant_get(F.try_parse_json("props"), "$", "map<string,variant>"))
+    keys = F.coalesce("_parents", F.create_map().cast("map<string,array<struct<id:string,submitter_id:string>>>"))
+    text = F.transform("names", lambda n: cell_text(F.col("_values")[n], number_as_written(F.col("props"), n)))
+    links = F.flatten(F.transform("links", lambda k: F.array(*[
+        F.coalesce(F.array_join(F.try_element_at(keys, k)[part], ","), F.lit("")) for part in ("id", "submitter_id")])))
+    heads = F.flatten(F.transform("links", lambda k: F.array(F.concat(k, F.lit(".id")), F.concat(k, F.lit(".submitter_id")))))
+    own = ["type", "id", "project_id", "submitter_id"]
+    return j.select("node_id", F.concat(F.array(*map(F.lit, own)), "names", heads).alias("header"),
+                    F.concat(F.array("label", "node_id", "project_id", "submitter_id"), text, links).alias("cells"))
 
 
 def export_delimited(nodes: DataFrame, edges: DataFrame, dictionary: DataFrame, projects: DataFrame,
                      programs: DataFrame, label: str, project_id: str) -> DataFrame:
-    """All entities of one label in a project as text cells that can be submitted again.
+    """(node_id, header, cells) of all entities of one label in a project (see :func:`delimited_cells`).
 
-    Columns: type, id, project_id, submitter_id, properties, then
-    ``<link>_id`` / ``<link>_submitter_id`` (headed ``<link>.id`` and
-    ``<link>.submitter_id`` when written).  Unknown and internal labels are refused.
+    Unknown and internal labels are refused.
     """
-    cats = {r["label"]: r["category"] for r in dd.clean(dictionary).select("label", "category").distinct().collect()}
-    if label not in cats or cats[label] == "internal":
+    known = dd.labels(dictionary).filter((F.col("label") == label) & (F.col("category") != "internal"))
+    if known.isEmpty():
         raise ValueError(f"label {label!r} cannot be exported")
-    prop_cols, link_names = delimited_columns(dictionary, label)
     children = nodes.filter((F.col("label") == label) & (F.col("project_id") == project_id))
-    parents = parents_by_link(children, edges, nodes, projects, programs)
-    pv = F.try_parse_json("props")
-    out = children
-    for lk in link_names:
-        p = parents.filter(F.col("link_name") == lk).select(
-            "node_id", F.array_join(F.col("parents.id"), ",").alias(f"{lk}_id"),
-            F.array_join(F.col("parents.submitter_id"), ",").alias(f"{lk}_submitter_id"))
-        out = out.join(p, "node_id", "left")
-    cols = [F.col("label").alias("type"), F.col("node_id").alias("id"), "project_id", "submitter_id"]
-    for name in prop_cols:
-        v = F.try_variant_get(pv, f"$['{name}']", "variant")
-        cols.append(cell_text(v, F.get_json_object("props", f"$['{name}']")).alias(name))
-    for lk in link_names:
-        cols += [F.coalesce(F.col(f"{lk}_id"), F.lit("")).alias(f"{lk}_id"),
-                 F.coalesce(F.col(f"{lk}_submitter_id"), F.lit("")).alias(f"{lk}_submitter_id")]
-    return out.select(*cols)
-
-
-def file_header(columns: list[str], link_names: list[str]) -> list[str]:
-    """Header written to the file: link columns as ``link.id`` and ``link.submitter_id``."""
-    out = []
-    for c in columns:
-        for lk in link_names:
-            if c == f"{lk}_id":
-                c = f"{lk}.id"
-            elif c == f"{lk}_submitter_id":
-                c = f"{lk}.submitter_id"
-        out.append(c)
-    return out
+    return delimited_cells(children, nodes, edges, dictionary, projects, programs)
 
 
 def get_entities(requests: DataFrame, nodes: DataFrame, edges: DataFrame, projects: DataFrame,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import jsonv
-from tessera.operators import batches, files, graph, lifecycle, merge, requests, validation
+from tessera.operators import batches, files, graph, history, lifecycle, merge, requests, validation
 from tessera.operators.merge import ENTITY_KEY
 from tessera.plans import commits
 from tessera.session import ensure_checkpoint_dir
@@ -18,6 +18,7 @@ from tessera.sinks.states import overlay, publish
 from tessera.sources.tables import Store
 
 VERSIONS = "node_versions"
+HISTORY = "entity_history"
 REFUSED = "refused"
 
 
@@ -107,6 +108,13 @@ def record_changes(store: Store, folder: str, entities: DataFrame) -> DataFrame:
         commits.SNAPSHOTS).drop("node_id")
 
 
+def entity_history(store: Store, folder: str, entities: DataFrame) -> DataFrame:
+    """All versions of all entities under the update batches, written as the table of their history."""
+    targets = _kept(merge.match_updates(entities, store.graph_nodes).filter(F.col("target_id").isNotNull()))
+    found = history.entity_history(targets, store.graph_nodes, store.dictionary)
+    return publish(store.spark, folder, {HISTORY: found}).table(HISTORY)
+
+
 def merge_links(store: Store, folder: str, entities: DataFrame) -> DataFrame:
     """The links of update batches join the stored ones; explicit nulls remove them."""
     entities = _kept(entities)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tessera.functions.numbers import calendar_days, integer_json, number_json
+from tessera.functions.numbers import calendar_days, integer_json, number_json, truncated_json
 from tessera.sources import documents
 from tests.conftest import make_docs
 
@@ -16,6 +16,12 @@ def test_numbers_keep_their_digits(spark):
     assert row.n == "8" * 50
 
 
+def test_whole_parts_keep_their_digits(spark):
+    cases = {"9007199254740993": "9007199254740993", "4.9": "4", "-4.9": "-4", "+7": "7", ".5": "0", "1e3": "1000", "x": None}
+    rows = spark.createDataFrame([(x,) for x in cases], "t string").select("t", truncated_json(F.col("t")).alias("n"))
+    assert {r.t: r.n for r in rows.collect()} == cases
+
+
 def test_parts_that_are_too_long_form_no_date(spark):
     rows = spark.createDataFrame([("1970", "1", "2"), ("2020", "123", "1"), ("2021", "2", "30")], "y string, m string, d string")
     days = [r.n for r in rows.select(calendar_days(F.col("y"), F.col("m"), F.col("d")).alias("n")).collect()]
