@@ -247,10 +247,11 @@ def flatten_search_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_search_index(spark: SparkSession, root: str) -> DataFrame:
-    """Bulk-load files of all search documents."""
+    """Bulk-load files that bring the search index to exactly the current search documents."""
     found = _search_documents(Store(spark, root), search_documents.build_search_documents)
     return search_index.write_search_index(found, SEARCH_END.removeprefix("node_"),
-                                           graph_tables.output_folder(spark, "search-index"))
+                                           graph_tables.output_folder(spark, "search-index-load"),
+                                           f"{graph_tables.output_root(spark)}/search-index")
 
 
 def build_case_documents(spark: SparkSession, root: str) -> DataFrame:

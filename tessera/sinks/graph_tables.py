@@ -31,8 +31,11 @@ def output_folder(spark: SparkSession, kind: str = "graph-tables") -> str:
     The root is ``tessera.output.dir`` when set, else the session's reliable
     checkpoint folder (a shared folder on a cluster).
     """
-    base = spark.conf.get(OUTPUT_CONF, None) or ensure_checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/{kind}-{uuid.uuid4().hex}"
+    return f"{output_root(spark)}/{kind}-{uuid.uuid4().hex}"
+
+
+def output_root(spark: SparkSession) -> str:
+    return (spark.conf.get(OUTPUT_CONF, None) or ensure_checkpoint_dir(spark)).rstrip("/")
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:

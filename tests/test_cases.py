@@ -60,7 +60,7 @@ def test_case_table_counts_live_nodes_of_the_project(graph):
 def test_search_index_files_have_an_action_and_a_source_per_entry(spark, tmp_path):
     source = {"case": None, "sample": [{"n": 1.5, "t": "é\n"}]}
     docs = spark.createDataFrame([("a", json.dumps({"file": source}, indent=1))], "node_id string, document string")
-    entries = search_index.write_search_index(docs, "file", str(tmp_path / "index")).collect()
+    entries = search_index.write_search_index(docs, "file", str(tmp_path / "index"), str(tmp_path / "held")).collect()
     assert [(r.node_id, json.loads(r.source)) for r in entries] == [("a", source)]
     lines = [r.value for r in spark.read.text(str(tmp_path / "index" / "bulk")).collect()]
     assert [json.loads(x) for x in lines] == [{"index": {"_id": "a"}}, source]
