@@ -3,8 +3,8 @@
 Two texts are linked if the overlap of their shingle sets is at least 3/4 of the union. Such sets
 must share one of their rarest shingles, so only a prefix of each set is compared: its shingles are
 put in order from rare to frequent, and the first quarter is looked up among those of all others.
-Size, place of the first common shingle and the sizes of parts of the sets rule out most pairs that
-meet; the others are verified on their texts, once per pair.
+Size, place of the first common shingle and parity sketches rule out most pairs that meet; the others
+are verified on their texts.
 
 Only groups are wanted, not all links, and in a group of near-copies every pair meets. So each text
 is first verified against a few partners. What these links connect needs no further comparison; all
@@ -31,8 +31,8 @@ FREQUENT = 1 << 17
 TOGETHER = 200_000
 #: Partners that a set is verified against before all pairs that this leaves open are.
 PARTNERS = 2
-#: Parts of the hash range in which the sizes of two sets are compared.
-BANDS = 16
+#: 64-bit words of the parity sketches that two sets are compared by.
+SKETCH = 8
 #: Prefix entries that a task gathers before it passes them on.
 GATHERED = 1 << 18
 #: Text bytes whose shingle sets are held at a time where sets are put in order or compared.
@@ -66,12 +66,23 @@ def set_keys(grams: np.ndarray, owners: np.ndarray, n: int) -> tuple[np.ndarray,
     return sizes, sums
 
 
+def parity_sketches(grams: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
+    """SKETCH words for each of n sets, in which every shingle has flipped one bit.
+
+    Shingles that two sets share flip the same bits, so their sketches differ in no more bits than
+    there are shingles that only one of the sets has.
+    """
+    bits = 64 * SKETCH
+    flips = np.bincount(owners * bits + (grams % np.uint64(bits)).astype(np.int64), minlength=n * bits)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64).reshape(n, SKETCH)
+
+
 def _profiles(batches):
     for part in slices(batches):
         n = part.num_rows
         grams, owners = shingle_sets(part.column("text"))
         sizes, keys = set_keys(grams, owners, n)
-        bands = np.bincount(owners * BANDS + (grams >> np.uint64(60)).astype(np.int64), minlength=n * BANDS)
+        sketches = parity_sketches(mix(grams), owners, n)
         distinct = np.zeros(n, bool)
         distinct[np.unique(keys, return_index=True)[1]] = True
         common, times = np.unique(grams[distinct[owners]], return_counts=True)
@@ -80,8 +91,8 @@ def _profiles(batches):
             *(pa.concat_arrays([part.column(x), pa.nulls(len(common), pa.int64())]) for x in ("doc_id", "at")),
             pa.array(np.concatenate([keys.view(np.int64), common.view(np.int64)])),
             pa.array(np.concatenate([sizes, times])),
-            pa.concat_arrays([pa.array(bands.reshape(n, BANDS).tolist(), pa.list_(pa.int32())),
-                              pa.nulls(len(common), pa.list_(pa.int32()))])], names=["doc_id", "at", "key", "size", "bands"])
+            pa.concat_arrays([pa.array(sketches.tolist(), pa.list_(pa.int64())),
+                              pa.nulls(len(common), pa.list_(pa.int64()))])], names=["doc_id", "at", "key", "size", "sketch"])
 
 
 def _prefixes(frequent: np.ndarray, counts: np.ndarray, buckets: int):
@@ -185,7 +196,10 @@ def _verify(pairs: DataFrame, docs: DataFrame, ids: DataFrame) -> DataFrame:
     one, other = (ids.select(F.col("key").alias(x), F.col("at").alias(f"id_{x}")) for x in "ab")
     texts = docs.where("doc_id is not null").select("at", "text").union(
         docs.where("doc_id is null").select("at", "text").dropDuplicates(["at"]))
-    rows = pairs.join(one, "a").join(other, "b").join(texts.withColumnsRenamed({"at": "id_a", "text": "text_a"}), "id_a")
+    rows = stored(pairs.join(one, "a").join(other, "b"))
+    needed = rows.select(F.col("id_a").alias("at")).union(rows.select("id_b")).distinct()
+    texts = texts.join(needed, "at", "left_semi")
+    rows = rows.join(texts.withColumnsRenamed({"at": "id_a", "text": "text_a"}), "id_a")
     rows = rows.join(texts.withColumnsRenamed({"at": "id_b", "text": "text_b"}), "id_b")
     return stored(rows.select("a", "b", "text_a", "text_b").mapInArrow(_verified, "a long, b long"))
 
@@ -204,9 +218,9 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
 
 def _group(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("at", F.coalesce("doc_id", F.xxhash64("text")))
-    rows = stored(docs.mapInArrow(_profiles, "doc_id long, at long, key long, size long, bands array<int>"))
-    profiles = rows.where("bands is not null")
-    common = (rows.where("bands is null").groupBy("key").agg(F.sum("size").alias("n"))
+    rows = stored(docs.mapInArrow(_profiles, "doc_id long, at long, key long, size long, sketch array<long>"))
+    profiles = rows.where("sketch is not null")
+    common = (rows.where("sketch is null").groupBy("key").agg(F.sum("size").alias("n"))
               .orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow())
     frequent = np.asarray(common.column("key")).astype(np.int64).view(np.uint64)
     order = np.argsort(frequent)
@@ -219,7 +233,7 @@ def _group(docs: DataFrame) -> DataFrame:
         _meetings(frequent, counts), "gram long, key long, size long, pos long, partner long, split boolean"))
 
     ids = profiles.where("size > 0").groupBy("key").agg(
-        F.min("at").alias("at"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+        F.min("at").alias("at"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
     links = _verify(_partners(met), docs, ids)
     links = links.union(_verify(_open_pairs(_open(met, links), ids), docs, ids))
 
@@ -256,21 +270,22 @@ def _open(met: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _open_pairs(met: DataFrame, ids: DataFrame) -> DataFrame:
-    """All pairs of keys in different groups that share a prefix shingle and pass the filters."""
-    x = met.where("component <> largest").select("gram", *(F.col(c).alias(f"{c}_a") for c in ("key", "size", "pos", "component")))
-    y = met.select("gram", "largest", *(F.col(c).alias(f"{c}_b") for c in ("key", "size", "pos", "component")))
+    """All pairs of keys in different groups that share a prefix shingle and pass the filters.
+
+    Linked sets differ in a seventh of their sizes together at most, and so do their sketches.
+    """
+    met = met.join(ids.select("key", "sketch"), "key")
+    columns = ("key", "size", "pos", "component", "sketch")
+    x = met.where("component <> largest").select("gram", *(F.col(c).alias(f"{c}_a") for c in columns))
+    y = met.select("gram", "largest", *(F.col(c).alias(f"{c}_b") for c in columns))
     small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
     rest = F.least(F.col("size_a") - F.col("pos_a"), F.col("size_b") - F.col("pos_b"))
     total = F.col("size_a") + F.col("size_b")
+    differ = sum(F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH))
     pairs = x.join(y, "gram").where(
         (F.col("component_a") != F.col("component_b")) & (4 * small >= 3 * large) & (7 * rest >= 3 * total)
-        & ((F.col("component_b") == F.col("largest")) | (F.col("key_a") < F.col("key_b"))))
-    pairs = pairs.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct()
-    one, other = (ids.select(F.col("key").alias(k), F.col("size").alias(f"size_{k}"), F.col("bands").alias(f"bands_{k}"))
-                  for k in "ab")
-    shared = F.aggregate(F.zip_with("bands_a", "bands_b", lambda p, q: F.least(p, q)), F.lit(0), lambda s, v: s + v)
-    return pairs.join(one, "a").join(other, "b").where(
-        7 * shared >= 3 * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+        & ((F.col("component_b") == F.col("largest")) | (F.col("key_a") < F.col("key_b"))) & (7 * differ <= total))
+    return pairs.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct()
 
 
 def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
