@@ -33,6 +33,8 @@ TOGETHER = 200_000
 PARTNERS = 2
 #: 64-bit words of the parity sketches that two sets are compared by.
 SKETCH = 8
+#: Bits of the longer sketches, for each shingle of a set, that decide whether texts are fetched.
+FINE = 4
 #: Prefix entries that a task gathers before it passes them on.
 GATHERED = 1 << 18
 #: Text bytes whose shingle sets are held at a time where sets are put in order or compared.
@@ -66,15 +68,26 @@ def set_keys(grams: np.ndarray, owners: np.ndarray, n: int) -> tuple[np.ndarray,
     return sizes, sums
 
 
-def parity_sketches(grams: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
-    """SKETCH words for each of n sets, in which every shingle has flipped one bit.
+def parity_sketches(grams: np.ndarray, owners: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set so many bits, of which every shingle has flipped one: all bytes, and where each set's begin.
 
     Shingles that two sets share flip the same bits, so their sketches differ in no more bits than
     there are shingles that only one of the sets has.
     """
-    bits = 64 * SKETCH
-    flips = np.bincount(owners * bits + (grams % np.uint64(bits)).astype(np.int64), minlength=n * bits)
-    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64).reshape(n, SKETCH)
+    first = np.concatenate([[0], np.cumsum(bits)])
+    places = first[owners] + (grams % bits[owners].astype(np.uint64)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=first[-1]) & 1).astype(np.uint8)), first // 8
+
+
+def _alike(batches):
+    """Pairs whose long sketches do not rule out a link; the longer one is folded to the other's length."""
+    for batch in batches:
+        kept = []
+        for size_a, size_b, fine_a, fine_b in zip(*(batch.column(x).to_pylist() for x in ("size_a", "size_b", "fine_a", "fine_b"))):
+            one, other = sorted((np.frombuffer(fine_a, np.uint64), np.frombuffer(fine_b, np.uint64)), key=len)
+            other = np.bitwise_xor.reduce(other.reshape(-1, len(one)))
+            kept.append(7 * int(np.bitwise_count(one ^ other).sum()) <= size_a + size_b)
+        yield batch.select(["a", "b", "id_a", "id_b"]).filter(pa.array(kept, pa.bool_()))
 
 
 def _profiles(batches):
@@ -82,7 +95,11 @@ def _profiles(batches):
         n = part.num_rows
         grams, owners = shingle_sets(part.column("text"))
         sizes, keys = set_keys(grams, owners, n)
-        sketches = parity_sketches(mix(grams), owners, n)
+        mixed = mix(grams)
+        sketches, _ = parity_sketches(mixed, owners, np.full(n, 64 * SKETCH))
+        bits = np.maximum(64 * SKETCH, 1 << np.ceil(np.log2(np.maximum(FINE * sizes, 1))).astype(np.int64))
+        fine, places = parity_sketches(mixed, owners, bits)
+        fine = pa.Array.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(places), pa.py_buffer(fine)]).cast(pa.binary())
         distinct = np.zeros(n, bool)
         distinct[np.unique(keys, return_index=True)[1]] = True
         common, times = np.unique(grams[distinct[owners]], return_counts=True)
@@ -91,8 +108,10 @@ def _profiles(batches):
             *(pa.concat_arrays([part.column(x), pa.nulls(len(common), pa.int64())]) for x in ("doc_id", "at")),
             pa.array(np.concatenate([keys.view(np.int64), common.view(np.int64)])),
             pa.array(np.concatenate([sizes, times])),
-            pa.concat_arrays([pa.array(sketches.tolist(), pa.list_(pa.int64())),
-                              pa.nulls(len(common), pa.list_(pa.int64()))])], names=["doc_id", "at", "key", "size", "sketch"])
+            pa.concat_arrays([pa.array(sketches.view(np.int64).reshape(n, SKETCH).tolist(), pa.list_(pa.int64())),
+                              pa.nulls(len(common), pa.list_(pa.int64()))]),
+            pa.concat_arrays([fine, pa.nulls(len(common), pa.binary())])],
+            names=["doc_id", "at", "key", "size", "sketch", "fine"])
 
 
 def _prefixes(frequent: np.ndarray, counts: np.ndarray, buckets: int):
@@ -193,10 +212,11 @@ def _verified(batches):
 
 def _verify(pairs: DataFrame, docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Links a, b among pairs of keys; `ids` names one text for each key."""
-    one, other = (ids.select(F.col("key").alias(x), F.col("at").alias(f"id_{x}")) for x in "ab")
+    one, other = (ids.select(F.col("key").alias(x), F.col("at").alias(f"id_{x}"), F.col("size").alias(f"size_{x}"),
+                             F.col("fine").alias(f"fine_{x}")) for x in "ab")
     texts = docs.where("doc_id is not null").select("at", "text").union(
         docs.where("doc_id is null").select("at", "text").dropDuplicates(["at"]))
-    rows = stored(pairs.join(one, "a").join(other, "b"))
+    rows = stored(pairs.join(one, "a").join(other, "b").mapInArrow(_alike, "a long, b long, id_a long, id_b long"))
     needed = rows.select(F.col("id_a").alias("at")).union(rows.select("id_b")).distinct()
     texts = texts.join(needed, "at", "left_semi")
     rows = rows.join(texts.withColumnsRenamed({"at": "id_a", "text": "text_a"}), "id_a")
@@ -218,7 +238,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
 
 def _group(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("at", F.coalesce("doc_id", F.xxhash64("text")))
-    rows = stored(docs.mapInArrow(_profiles, "doc_id long, at long, key long, size long, sketch array<long>"))
+    rows = stored(docs.mapInArrow(_profiles, "doc_id long, at long, key long, size long, sketch array<long>, fine binary"))
     profiles = rows.where("sketch is not null")
     common = (rows.where("sketch is null").groupBy("key").agg(F.sum("size").alias("n"))
               .orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow())
@@ -233,7 +253,7 @@ def _group(docs: DataFrame) -> DataFrame:
         _meetings(frequent, counts), "gram long, key long, size long, pos long, partner long, split boolean"))
 
     ids = profiles.where("size > 0").groupBy("key").agg(
-        F.min("at").alias("at"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
+        F.min("at").alias("at"), F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.first("fine").alias("fine"))
     links = _verify(_partners(met), docs, ids)
     links = links.union(_verify(_open_pairs(_open(met, links), ids), docs, ids))
 

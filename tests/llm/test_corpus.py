@@ -6,6 +6,7 @@ import random
 import re
 from array import array
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -249,3 +250,13 @@ def test_empty_tables_give_empty_results(docs):
     for work in (suffix_dedup.remove_repeats, ngram_join.group_near_copies, fingerprints.fingerprint_documents,
                  sharding.shard_documents, licenses.scan_licenses):
         assert work(none).count() == 0
+
+
+def test_parity_sketches_differ_in_no_more_than_the_sets():
+    rng = np.random.default_rng(5)
+    for n in (0, 3, 200, 5000):
+        shared, own = rng.integers(0, 2**63, n).astype(np.uint64), rng.integers(0, 2**63, n // 5 + 1).astype(np.uint64)
+        grams, owners = np.concatenate([shared, shared, own]), np.repeat([0, 1], [n, n + len(own)])
+        data, places = ngram_join.parity_sketches(grams, owners, np.array([512, 2048]))
+        one, other = (data[a:b].view(np.uint64) for a, b in zip(places, places[1:]))
+        assert np.bitwise_count(one ^ np.bitwise_xor.reduce(other.reshape(-1, 8))).sum() <= len(own)
