@@ -37,6 +37,8 @@ SKETCH = 8
 FINE = 4
 #: Prefix entries that a task gathers before it passes them on.
 GATHERED = 1 << 18
+#: Ids of texts to verify that are sent to every task, at most; for more, texts and ids are shuffled.
+BROADCAST_IDS = 1 << 20
 #: Text bytes whose shingle sets are held at a time where sets are put in order or compared.
 COMPARED_BYTES = 1 << 18
 ENTRY = np.dtype([("gram", "u8"), ("key", "u8"), ("size", "u4"), ("pos", "u4")])
@@ -217,7 +219,9 @@ def _verify(pairs: DataFrame, docs: DataFrame, ids: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null").select("at", "text").union(
         docs.where("doc_id is null").select("at", "text").dropDuplicates(["at"]))
     rows = stored(pairs.join(one, "a").join(other, "b").mapInArrow(_alike, "a long, b long, id_a long, id_b long"))
-    needed = rows.select(F.col("id_a").alias("at")).union(rows.select("id_b")).distinct()
+    needed = stored(rows.select(F.col("id_a").alias("at")).union(rows.select("id_b")).distinct())
+    if needed.count() <= BROADCAST_IDS:  # few enough: the other texts need not be shuffled
+        needed = F.broadcast(needed)
     texts = texts.join(needed, "at", "left_semi")
     rows = rows.join(texts.withColumnsRenamed({"at": "id_a", "text": "text_a"}), "id_a")
     rows = rows.join(texts.withColumnsRenamed({"at": "id_b", "text": "text_b"}), "id_b")
