@@ -6,7 +6,9 @@ folder, so that a lost executor costs part of one stage at most.
 
 from __future__ import annotations
 
+import functools
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,22 @@ from tessera.llm.suffix_dedup import remove_repeats
 from tessera.sources.tables import read_table
 
 
+#: Columns of documents that stages may read or change.
+KNOWN = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def own_names(stage: Callable) -> Callable:
+    """A stage that leaves all further columns as they are, whatever names it gives to its own."""
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        names = {name: f"further_{i}" for i, name in enumerate(docs.columns) if name not in KNOWN}
+        done = stage(spark, docs.withColumnsRenamed(names), folder)
+        return done.withColumnsRenamed({new: old for old, new in names.items()})
+
+    return run_stage
+
+
+@own_names
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language can be told; those without a letter go.
 
@@ -43,6 +61,7 @@ def unrepeated(docs: DataFrame) -> DataFrame:
         marked.join(again, "mark", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
+@own_names
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-copies the document with the smallest doc_id, and of equal rows one."""
     groups = group_near_copies(docs)
@@ -50,6 +69,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     return unrepeated(docs).join(others, "doc_id", "left_anti").select(docs.columns)
 
 
+@own_names
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents without the passages that stand in earlier ones.
 
@@ -63,6 +83,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return left.select(docs.columns)
 
 
+@own_names
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
     leaks = find_leaks(docs, read_table(spark, folder, "benchmark"))
