@@ -7,7 +7,6 @@ task, run and machine agrees on them.
 
 from __future__ import annotations
 
-import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -62,15 +61,6 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
             end = min(max(end, begin + 1), batch.num_rows)
             yield batch.slice(begin, end - begin)
             begin = end
-    give_back()
-
-
-def give_back() -> None:
-    """Return freed memory to the machine, since Python workers live on and several share an executor."""
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
-    if trim:
-        trim(0)
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
