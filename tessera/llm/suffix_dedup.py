@@ -6,9 +6,10 @@ meet. Neighbouring stretches mostly share these bytes and travel as one run, of
 a hash does. Runs that are equal as a whole are decided by it.
 
 What is left are runs that share their key but differ, at the edges of repeated passages. Their
-bytes are sent to the buckets, and one bucket at a time is sorted. Long ties are resolved by a
-difference cover: ranks are computed for three in seven positions only, and for any two suffixes
-there is a distance, below seven, at which both have a rank. So memory is bound by the bucket.
+bytes are sent to the buckets, and the suffixes of one bucket at a time are put in alphabetical order,
+block by block. Long ties are resolved by a difference cover: ranks are computed for three in seven
+positions only, and for any two suffixes there is a distance, up to seven, at which both have a rank.
+Buckets follow the size of the corpus, so that memory is bound by one bucket and one block.
 
 A key that very many different runs share would make one bucket too large. Its stretches are dealt
 singly, by their own hash.
@@ -29,10 +30,16 @@ LENGTH, KEY = 100, 32
 REACH = LENGTH - KEY + 1
 #: Positions modulo PERIOD that have ranks; every difference modulo PERIOD occurs among them.
 PERIOD, COVER = 7, np.array([1, 2, 4])
+#: Bytes that a rank covers; with up to PERIOD bytes before and eight behind it makes up a stretch.
+RANKED = 13 * PERIOD
+#: Suffixes that are sorted at a time, unless more have their first eight bytes in common.
+BLOCK = 1 << 17
+#: Bytes of text for each bucket.
+BUCKET_BYTES = 16 << 20
 #: Different runs of one key that are sorted together; beyond that, their stretches are dealt singly.
 TOGETHER = 20_000
 #: Bytes that a task gathers before it passes them on.
-GATHERED = 32 << 20
+GATHERED = 8 << 20
 PLACE = [("doc", "i8"), ("crc", "u4"), ("start", "u4")]
 RUN = np.dtype([("key", "u4"), ("hash", "u8"), *PLACE, ("count", "u1")])
 SPAN = np.dtype([*PLACE, ("end", "u4")])
@@ -160,30 +167,40 @@ def _rows(spans: np.ndarray, keys: np.ndarray | None = None, alike: np.ndarray |
     return pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in FOUND.split(", ")])
 
 
-def _gather(batches, kind: np.dtype) -> tuple[np.ndarray, bytes, np.ndarray]:
-    items, data, done = [], [], []
+def _buckets(batches, kind: np.dtype):
+    """Items, data and decided spans of one bucket after the other; rows come in order of bucket."""
+    def joined():
+        items, data, done = (b"".join(x) for x in zip(*rows))
+        return np.frombuffer(items, kind), data, np.frombuffer(done, SPAN)
+
+    rows, current = [], None
     for batch in batches:
-        for into, name in ((items, "items"), (data, "data"), (done, "done")):
-            into += [x.as_py() for x in batch.column(name)]
-    return np.frombuffer(b"".join(items), kind), b"".join(data), np.frombuffer(b"".join(done), SPAN)
+        for bucket, *row in zip(*(x.to_pylist() for x in batch.columns)):
+            if rows and bucket != current:
+                yield joined()
+                rows = []
+            current = bucket
+            rows.append(row)
+    if rows:
+        yield joined()
 
 
 def _match_runs(batches):
     """Spans of runs that occur before, and runs whose key others share, with the number of these."""
-    table, _, done = _gather(batches, RUN)
-    first, again = _first(table, table["hash"], table["key"])
-    yield _rows(_spans(np.concatenate([table[again][[x for x, _ in PLACE]], done[[x for x, _ in PLACE]]]),
-                       np.concatenate([table[again]["count"].astype(np.int64) + LENGTH - 1,
-                                       (done["end"] - done["start"]).astype(np.int64)])))
-    table = table[first]
-    _, of, alike = np.unique(table["key"], return_inverse=True, return_counts=True)
-    mixed = alike[of] > 1
-    table, alike = table[mixed], alike[of][mixed]
-    spans = np.empty(len(table), SPAN)
-    for name, _ in PLACE:
-        spans[name] = table[name]
-    spans["end"] = table["start"] + table["count"] + LENGTH - 1
-    yield _rows(spans, table["key"], alike)
+    for table, _, done in _buckets(batches, RUN):
+        first, again = _first(table, table["hash"], table["key"])
+        yield _rows(_spans(np.concatenate([table[again][[x for x, _ in PLACE]], done[[x for x, _ in PLACE]]]),
+                           np.concatenate([table[again]["count"].astype(np.int64) + LENGTH - 1,
+                                           (done["end"] - done["start"]).astype(np.int64)])))
+        table = table[first]
+        _, of, alike = np.unique(table["key"], return_inverse=True, return_counts=True)
+        mixed = alike[of] > 1
+        table, alike = table[mixed], alike[of][mixed]
+        spans = np.empty(len(table), SPAN)
+        for name, _ in PLACE:
+            spans[name] = table[name]
+        spans["end"] = table["start"] + table["count"] + LENGTH - 1
+        yield _rows(spans, table["key"], alike)
 
 
 def _send_pieces(buckets: int, together: int):
@@ -215,47 +232,99 @@ def _send_pieces(buckets: int, together: int):
     return run
 
 
-def earliest(data: np.ndarray, starts: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """The smallest `order` among the suffixes that share their first LENGTH bytes with each.
+def leading(data: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """The `size` bytes from each place on, eight at most, as numbers that sort as the bytes do."""
+    out = np.zeros(len(at), np.uint64)
+    for k in range(size):
+        out = out << np.uint64(8) | data[at + k]
+    return out
+
 
-    Cover positions get the rank of the bytes from there on. At every distance, the suffixes that
-    have a rank there are sorted by it and by the bytes before; any two suffixes meet at one.
+def cover_ranks(data: np.ndarray) -> np.ndarray:
+    """The alphabetical rank of the RANKED bytes from each position of the cover sample on.
+
+    Ranks of PERIOD bytes come first; two of them give the rank of twice as many. A position that
+    lies a multiple of PERIOD behind one of the sample is in the sample as well.
     """
-    sums, best = prefix_hashes(data), order.copy()
     ranks = np.zeros(len(data) + 1, np.int64)
-    tail = LENGTH - PERIOD + 1
-    sample = np.flatnonzero(np.isin(np.arange(max(0, len(data) - tail + 1)) % PERIOD, COVER))
-    ranks[sample] = np.unique(span_hashes(sums, sample, sample + tail), return_inverse=True)[1]
-    for distance in range(PERIOD):
+    sample = np.arange(max(0, len(data) - PERIOD + 1))
+    sample = sample[np.isin(sample % PERIOD, COVER)]
+    ranks[sample] = np.unique(leading(data, sample, PERIOD), return_inverse=True)[1]
+    reach = PERIOD
+    while reach < RANKED:
+        step = min(reach, RANKED - reach)
+        sample = sample[sample + step + reach <= len(data)]
+        ranks[sample] = np.unique(ranks[sample] << 32 | ranks[sample + step], return_inverse=True)[1]
+        reach += step
+    return ranks
+
+
+def earliest(data: np.ndarray, ranks: np.ndarray, starts: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The smallest `order` among the suffixes that share their first LENGTH bytes with each.
+
+    At every distance, the suffixes that have a rank there are sorted by the bytes before it, the rank
+    and the bytes behind what it covers. Any two suffixes meet at one distance at least.
+    """
+    best = order.copy()
+    for distance in range(1, PERIOD + 1):
         some = np.flatnonzero(np.isin((starts + distance) % PERIOD, COVER))
+        if not len(some):
+            continue
         at = starts[some]
-        # ranks reach PERIOD - 1 - distance bytes less far than the stretch: those are compared as well
-        head, rest = span_hashes(sums, at, at + distance), span_hashes(sums, at + distance + tail, at + LENGTH)
-        sort = np.lexsort((order[some], ranks[at + distance], head, rest))
-        new = np.concatenate([[True], np.logical_or.reduce(
-            [np.diff(x[sort].view(np.int64)) != 0 for x in (ranks[at + distance], head, rest)])]) if len(sort) else sort
-        first = order[some][sort][np.flatnonzero(new)]
-        best[some[sort]] = np.minimum(best[some[sort]], first[np.cumsum(new) - 1] if len(sort) else first)
+        keys = (leading(data, at + distance + RANKED, LENGTH - RANKED - distance), ranks[at + distance],
+                leading(data, at, distance))
+        sort = np.lexsort((order[some], *keys))
+        new = np.ones(len(sort), bool)
+        new[1:] = np.logical_or.reduce([x[sort][1:] != x[sort][:-1] for x in keys])
+        first = order[some][sort][new]
+        best[some[sort]] = np.minimum(best[some[sort]], first[np.cumsum(new) - 1])
     return best
 
 
+def blocks(first: np.ndarray, size: int):
+    """Suffixes in alphabetical blocks of about `size`; equal first bytes stay in one block."""
+    sort = np.argsort(first, kind="stable")
+    ends = np.append(np.flatnonzero(np.diff(first[sort])) + 1, len(sort))
+    begin = 0
+    while begin < len(sort):
+        end = int(ends[min(np.searchsorted(ends, begin + size), len(ends) - 1)])
+        yield sort[begin:end]
+        begin = end
+
+
+def repeats(table: np.ndarray, data: np.ndarray, size: int = BLOCK) -> np.ndarray:
+    """Spans of the stretches of some pieces of text that occur before in one of them."""
+    sizes = table["size"].astype(np.int64)
+    begins, counts = np.cumsum(sizes) - sizes, sizes - LENGTH + 1
+    shift = begins - (np.cumsum(counts) - counts)  # from the number of a suffix to its place in data
+    starts = np.arange(int(counts.sum())) + np.repeat(shift, counts)
+    ranks, repeated = cover_ranks(data), []
+
+    def places(at: np.ndarray) -> np.ndarray:
+        of = np.searchsorted(begins, at, side="right") - 1
+        out = table[of]
+        out["start"] += (at - begins[of]).astype(np.uint32)
+        return out
+
+    for block in blocks(leading(data, starts, 8), size):
+        if len(block) == 1:
+            continue
+        at = starts[block]
+        place = places(at)
+        order, sort = np.zeros(len(at), np.int64), np.lexsort((place["start"], place["crc"], place["doc"]))
+        other = np.logical_or.reduce([place[x][sort][1:] != place[x][sort][:-1] for x, _ in PLACE])
+        order[sort[1:]] = np.cumsum(other)  # copies of a row share their places
+        repeated.append(at[earliest(data, ranks, at, order) < order])
+    repeated = places(np.concatenate([*repeated, np.zeros(0, np.int64)]))
+    return _spans(repeated, np.full(len(repeated), LENGTH))
+
+
 def _sort_pieces(batches):
-    """Spans of the stretches that occur before, in one bucket of suffixes."""
-    table, data, done = _gather(batches, PIECE)
-    if len(table):
-        sizes = table["size"].astype(np.int64)
-        begins = np.cumsum(sizes) - sizes
-        of = np.repeat(np.arange(len(table)), sizes - LENGTH + 1)
-        count = np.cumsum(sizes - LENGTH + 1) - (sizes - LENGTH + 1)
-        within = np.arange(len(of)) - count[of]
-        places = table[of]
-        places["start"] += within.astype(np.uint32)
-        order, sort = np.empty(len(of), np.int64), np.lexsort((places["start"], places["crc"], places["doc"]))
-        other = np.logical_or.reduce([places[x][sort][1:] != places[x][sort][:-1] for x, _ in PLACE])
-        order[sort] = np.concatenate([[0], np.cumsum(other)])  # copies of a row share their places
-        repeated = places[earliest(np.frombuffer(data, np.uint8), begins[of] + within, order) < order]
-        yield _rows(_spans(repeated, np.full(len(repeated), LENGTH)))
-    yield _rows(done)
+    """Spans of the stretches that occur before, one bucket of suffixes at a time."""
+    for table, data, done in _buckets(batches, PIECE):
+        if len(table):
+            yield _rows(repeats(table, np.frombuffer(data, np.uint8)))
+        yield _rows(done)
 
 
 def remove_repeats(docs: DataFrame, whole_characters: bool = False, together: int = TOGETHER) -> DataFrame:
@@ -267,19 +336,23 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False, together: in
     the same result. spans has start and end, in bytes, of the longest removed runs. With
     `whole_characters`, characters that are removed in part stay.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(tasks, size // BUCKET_BYTES)
     texts = docs.withColumns({
         "text": F.coalesce("text", F.lit("")), "crc": F.crc32(F.coalesce("text", F.lit("")).cast("binary"))})
     place = F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id")
     sent = "bucket int, items binary, data binary, done binary"
     slim = texts.select(place, "crc", "text")
-    found = stored(slim.mapInArrow(_hash_runs(buckets), sent).repartitionById(buckets, F.col("bucket"))
-                   .mapInArrow(_match_runs, FOUND))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(tasks, F.col("bucket")).sortWithinPartitions("bucket")
+
+    found = stored(dealt(slim.mapInArrow(_hash_runs(buckets), sent)).mapInArrow(_match_runs, FOUND))
     still = found.where("key is not null").groupBy("doc_id", "crc").agg(
         F.collect_list(F.struct("start", "end", "key", "alike")).alias("open"))
-    more = stored(slim.join(still, ["doc_id", "crc"]).select("doc_id", "crc", "text", "open")
-                  .mapInArrow(_send_pieces(buckets, together), sent).repartitionById(buckets, F.col("bucket"))
-                  .mapInArrow(_sort_pieces, FOUND))
+    more = stored(dealt(slim.join(still, ["doc_id", "crc"]).select("doc_id", "crc", "text", "open")
+                        .mapInArrow(_send_pieces(buckets, together), sent)).mapInArrow(_sort_pieces, FOUND))
     spans = found.where("key is null").union(more).groupBy(F.col("doc_id").alias("at"), F.col("crc").alias("sum")).agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     joined = texts.join(spans, (place == F.col("at")) & (F.col("crc") == F.col("sum")), "left").drop("at", "sum", "crc")

@@ -56,6 +56,28 @@ def test_repeats_are_those_of_a_plain_scan(docs, texts):
     assert all(bytes(r.kept).decode() is not None for r in whole)
 
 
+def test_suffixes_are_sorted_by_their_bytes():
+    rng = random.Random(5)
+    passage = bytes(rng.choices(range(256), k=160))
+    pieces = [b"ab" * 90, passage, b"x" * 130, passage[:140] + b"?" * 9, b"ab" * 70 + b"c", passage[20:], b"\0" * 101]
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    ranks, reach = suffix_dedup.cover_ranks(data), suffix_dedup.RANKED
+    sample = [i for i in range(len(data) - reach + 1) if i % 7 in (1, 2, 4)]
+    parts = {i: data[i : i + reach].tobytes() for i in sample}
+    places = {x: i for i, x in enumerate(sorted(set(parts.values())))}
+    assert [ranks[i] for i in sample] == [places[parts[i]] for i in sample]
+    table = np.array([(i, 0, 0, len(x)) for i, x in enumerate(pieces)], suffix_dedup.PIECE)
+    seen, gone = set(), set()
+    for i, piece in enumerate(pieces):
+        for p in range(len(piece) - 99):
+            if piece[p : p + 100] in seen:
+                gone |= {(i, x) for x in range(p, p + 100)}
+            seen.add(piece[p : p + 100])
+    for size in (1, 50, suffix_dedup.BLOCK):
+        spans = suffix_dedup.repeats(table, data, size)
+        assert {(x["doc"], i) for x in spans for i in range(x["start"], x["end"])} == gone
+
+
 def test_rows_alike_in_id_and_text_count_as_one(spark, texts):
     own, shared, loose = ("".join(random.Random(i).choices("abcdefgh ", k=400)) for i in range(3))
     rows = [(1, own), (1, own), (2, own[:150] + shared + shared), (2, own[:150] + shared + shared),
