@@ -2,7 +2,8 @@
 
 Every sentence of a text is normalised and looked up among the known licence sentences. What is
 left of the text is a short sequence of sentence identifiers, in which the rules are looked for in
-their order: the first rule that fits names the licence. All of it is column expressions.
+their order: the first rule that fits names the licence. Each sentence counts for one licence only.
+All of it is column expressions.
 """
 
 from __future__ import annotations
@@ -70,6 +71,9 @@ GNU = [("agpl-3", "affero general", "3"), ("gpl-3", "general", "3"), ("gpl-2", "
 NAMES = {"mit license": "mit-notice", "isc license": "isc-notice", "apache license version 2 0": "apache-2-notice",
          "apache license 2 0": "apache-2-notice", "mozilla public license version 2 0": "mpl-2-notice",
          "mozilla public license 2 0": "mpl-2-notice"}
+for _id, _terms in (("by", ""), ("by-sa", "sharealike "), ("by-nc", "noncommercial ")):
+    for _port in ("international license", "international", "license"):
+        NAMES[f"creative commons attribution {_terms}4 0 {_port}"] = f"cc-{_id}-4-notice"
 for _id, _name, _version in GNU:
     _terms = f"is free software you can redistribute it and or modify it under the terms of the gnu {_name} public license"
     _by = "as published by the free software foundation"
@@ -84,6 +88,7 @@ for _id, _name, _version in GNU:
 STARTS = sorted({" ".join(x.split()[:9]) for x in SENTENCES if len(x.split()) > 9})
 SENTENCES |= {f"{start} under the {name}": what for name, what in NAMES.items()
               for start in ("licensed", "released", "distributed", "this work is licensed")}
+SENTENCES |= {f"this work is licensed under a {name}": what for name, what in NAMES.items() if "commons" in name}
 #: Licences in order of precedence, each with the sentences that must follow one another. The GNU
 #: texts end with a sample notice for later versions, so they come before the notices.
 RULES = [
@@ -105,6 +110,11 @@ RULES = [
     ("MIT", ["mit-grant"]),
     ("MIT", ["mit-notice"]),
 ]
+#: One-line licence tags name the licence itself; GNU tags without "or later" may end in "only".
+for _license in dict.fromkeys(name for name, _ in RULES):
+    _tag = f"spdx license identifier {_license.lower().replace('-', ' ').replace('.', ' ')}"
+    SENTENCES |= {_tag: f"{_license}-tag", f"{_tag} only": f"{_license}-tag"}
+    RULES.append((_license, [f"{_license}-tag"]))
 
 
 def known_sentences(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
@@ -141,15 +151,24 @@ def scan_licenses(docs: DataFrame, sentences: dict[str, str] = SENTENCES,
     """Per document doc_id, license, licenses and sentence_ids.
 
     license: that of the first rule that fits; null if none does, and for null texts.
-    licenses: all that fit, in the order of the rules. sentence_ids: the known sentences found.
+    licenses: all that fit, in the order of the rules, where sentences that a rule has used are left out
+    for those after it. sentence_ids: the known sentences found.
     """
     small = F.lower("text")
     worth = reduce(or_, (F.contains(small, F.lit(x)) for x in telling_words(sentences)))
     found = docs.select("doc_id", F.when(worth, known_sentences(F.col("text"), sentences)).otherwise(
         F.array().cast("array<string>")).alias("sentence_ids"))
-    run = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
-    fits = F.array(*(F.when(F.contains(run, F.lit(f" {' '.join(ids)} ")), F.lit(name)) for name, ids in rules))
-    return found.withColumn("licenses", F.array_distinct(F.array_compact(fits))).select(
+    # every identifier stands between two blanks of its own, so that neighbours can be used up apart
+    run = F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" "))
+    table = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(f" {'  '.join(ids)} ").alias("ids")) for name, ids in rules))
+    start = F.struct(run.alias("left"), F.array().cast("array<string>").alias("names"))
+    fold = F.aggregate(table, start, lambda state, rule: F.when(
+        F.contains(state["left"], rule["ids"]),
+        F.struct(F.replace(state["left"], rule["ids"], F.lit(" | ")).alias("left"),
+                 F.array_append(state["names"], rule["name"]).alias("names"))).otherwise(state),
+        lambda state: F.array_distinct(state["names"]))
+    fits = F.when(F.size("sentence_ids") > 0, fold).otherwise(F.array().cast("array<string>"))
+    return found.withColumn("licenses", fits).select(
         "doc_id", F.get("licenses", F.lit(0)).alias("license"), "licenses", "sentence_ids")
 
 

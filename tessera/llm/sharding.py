@@ -5,9 +5,9 @@ three dimensions: bytes, tokens and rows. Groups are placed from the largest dow
 shard whose free capacity has the highest dot product with the group's sizes.
 
 What is placed one by one is bounded, however many documents there are: a group that fills a
-notable part of a shard is an item of its own, and at most PARTS times as many of these as shards
-can exist; all other groups are pooled by hash into POOLS items. A group that is too large for one
-shard to level out is cut into parts.
+notable part of a shard is placed by itself, and at most PARTS times as many of these as shards
+can exist; all other groups are pooled by hash into POOLS items. The largest groups are measured in
+parts. Only where no shard has room for all of a group are its parts placed one by one.
 """
 
 from __future__ import annotations
@@ -23,21 +23,35 @@ from tessera.sources.tables import read_table
 SHARDS = 24
 ROW_BYTES = 8
 POOLS = 1 << 14
-#: A group over 1/PARTS of a shard is placed alone; one over 1/WHOLE is cut to 1/CUT of a shard.
+#: A group over 1/PARTS of a shard is placed alone; one over 1/WHOLE is measured in parts of 1/CUT of a shard.
 PARTS, WHOLE, CUT = 256, 4, 64
 #: Weights of bytes, tokens and rows when a group is placed: the balance of bytes comes first.
 WEIGHTS = np.array([1.0, 0.05, 0.05])
 
 
-def pack(sizes: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each item; `sizes` has one row per item and one column per dimension."""
+def pack(sizes: np.ndarray, groups: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each item; `sizes` has one row per item and one column per dimension.
+
+    Items of one group share a shard if any has room for the bytes of them all.
+    """
     total = np.maximum(sizes.sum(axis=0), 1)
     sizes = sizes * shards / total
     free = np.ones((shards, sizes.shape[1]))
     placed = np.zeros(len(sizes), np.int64)
-    for item in np.argsort(-sizes[:, 0], kind="stable"):
-        placed[item] = at = int(np.argmax(free @ (sizes[item] * WEIGHTS)))
-        free[at] -= sizes[item]
+    _, of, counts = np.unique(groups, return_inverse=True, return_counts=True)
+    members = np.split(np.argsort(of, kind="stable"), np.cumsum(counts)[:-1])
+    for number in np.argsort(-np.bincount(of, sizes[:, 0]), kind="stable"):
+        items = members[number]
+        whole = sizes[items].sum(axis=0)
+        room = free[:, 0] >= whole[0]
+        if len(items) == 1 or room.any():
+            fit = room if room.any() else np.ones(shards, bool)
+            placed[items] = at = int(np.argmax(np.where(fit, free @ (whole * WEIGHTS), -np.inf)))
+            free[at] -= whole
+            continue
+        for item in items[np.argsort(-sizes[items, 0], kind="stable")]:
+            placed[item] = at = int(np.argmax(free @ (sizes[item] * WEIGHTS)))
+            free[at] -= sizes[item]
     return placed
 
 
@@ -62,7 +76,8 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     rows = rows.join(F.broadcast(large), "same", "left").withColumn("item", item)
     items = rows.groupBy("item").agg(F.sum("size"), F.sum("tokens"), F.count("*")).orderBy("item").collect()
     sizes = np.array([r[1:] for r in items], float).reshape(-1, 3)
-    placed, filled, plan = pack(sizes, shards), [0] * shards, []
+    groups = np.array([f"{r['item']['same']} {min(r['item']['part'], 0)}" for r in items], str)
+    placed, filled, plan = pack(sizes, groups, shards) if items else np.zeros(0, np.int64), [0] * shards, []
     for row, shard in zip(items, placed.tolist()):
         plan.append((row["item"], shard, filled[shard]))
         filled[shard] += row[3]

@@ -191,6 +191,29 @@ def test_licences_by_rule_order(spark):
     assert {r.doc_id: r.licenses for r in found} == {1: ["MIT"], 2: [], 3: [], 4: ["Apache-2.0", "MIT"]}
 
 
+def test_licence_tags_and_titles(spark):
+    cases = [("# SPDX-License-Identifier: Apache-2.0\nimport os", "Apache-2.0"),
+             ("// SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"),
+             ("/* SPDX-License-Identifier: GPL-3.0-or-later */", "GPL-3.0-or-later"),
+             ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+             ("Licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+             (BSD, "BSD-3-Clause")]
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    assert {r.doc_id: r.licenses for r in licenses.scan_licenses(rows).collect()} == {
+        i: [name] for i, (_, name) in enumerate(cases)}
+
+
+def test_groups_are_cut_only_where_no_shard_has_room(spark):
+    texts = ["half" * 200] * 60 + ["most" * 200] * 500 + [f"{i} single text" * 40 for i in range(800)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sharding.shard_documents(rows, 4).toPandas()
+    found["text"] = [texts[i] for i in found.doc_id]
+    spread = found.groupby("text")["shard"].nunique()
+    assert spread["most" * 200] > 1 and spread.drop("most" * 200).max() == 1
+    sizes = found.groupby("shard")["size"].sum()
+    assert sizes.max() - sizes.min() < 0.02 * sizes.mean()
+
+
 MIT = """MIT License
 
 Copyright (c) 2020 Some Holder
