@@ -122,7 +122,7 @@ def _prefixes(frequent: np.ndarray, counts: np.ndarray, buckets: int):
         table = np.concatenate(entries)
         at = np.minimum(np.searchsorted(frequent, table["gram"]), len(frequent) - 1)
         shares = np.where(frequent[at] == table["gram"], counts[at] // TOGETHER + 1, 1).astype(np.uint64)
-        bucket = (mix(table["gram"] + table["key"] % shares) % np.uint64(buckets)).astype(np.int32)
+        bucket = (mix(table["gram"] + mix(table["key"]) % shares) % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         table, bucket = table[order], bucket[order]
         cuts = np.flatnonzero(np.diff(bucket)) + 1
@@ -167,7 +167,7 @@ def _meetings(frequent: np.ndarray, counts: np.ndarray):
     than it. Of many copies of one text that is mostly the one with the fewest changes. Shingles
     that are dealt to several tasks are marked `split` and pass in any case.
     """
-    dealt = frequent[counts > TOGETHER]
+    dealt = frequent[counts >= TOGETHER]
 
     def run(batches):
         entries = [np.frombuffer(x.as_py(), ENTRY) for batch in batches for x in batch.column("entries")]

@@ -108,6 +108,16 @@ def test_near_copies_are_those_of_all_pairs(docs, texts):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_near_copies_meet_where_frequent_shingles_are_dealt_to_several_tasks(spark, monkeypatch):
+    common = "these ten words stand at the top of every text"
+    texts = [f"{common} {' '.join(f'w{i // 3}x{k}' for k in range(20))} end{i}" for i in range(60)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    for together in (1, 7, 60):
+        monkeypatch.setattr(ngram_join, "TOGETHER", together)
+        found = ngram_join.group_near_copies(rows).collect()
+        assert {r.doc_id: r.component_id for r in found} == {i: i - i % 3 for i in range(60)}
+
+
 def test_texts_without_id_link_near_copies(spark):
     one = [f"word{i}" for i in range(100)]
     changed = lambda *at: " ".join("other" + x if i in at else x for i, x in enumerate(one))
