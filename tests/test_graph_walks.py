@@ -5,7 +5,10 @@ from __future__ import annotations
 import collections
 import json
 
+from pyspark.sql import functions as F
+
 from tessera import jobs
+from tessera.operators import graph
 from tessera.sources.tables import Store
 
 
@@ -61,3 +64,19 @@ def test_table_paths_match_depth_first_enumeration(spark, small_root):
     walk([start])
     got = {tuple(r.path) for r in jobs.find_table_paths(spark, small_root).collect()}
     assert got == expected
+
+
+def test_walk_reads_its_edges_once_and_ends_on_cycles(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(node):
+        reads.add(1)
+        return node
+
+    edges = [("a", "b"), ("b", "c"), ("c", "d"), ("a", "d"), ("d", "b")]  # d is one step from a, or three
+    step = spark.createDataFrame(edges, "node_id string, next_id string").withColumn("next_id", counted("next_id"))
+    seeds = spark.createDataFrame([("a", "a"), ("b", "b")], "seed_id string, node_id string")
+    found = {tuple(r) for r in graph.walk(seeds, step, ["seed_id"]).collect()}
+    assert found == {("a", "b", 1), ("a", "d", 1), ("a", "c", 2), ("b", "c", 1), ("b", "d", 2)}
+    assert reads.value == len(edges)
