@@ -130,7 +130,8 @@ def _end_rows_and_ancestors(nodes, edges, projects, programs, end_label, labels)
     step = parent_edges(edges, nodes, projects, programs)
     anc = ancestors(ends, step)
     objs = entity_objects(nodes, projects, programs).filter(F.col("label").isin(*labels))
-    return ends, anc.join(objs, "node_id").select("seed_id", "label", "sort_key", "obj")
+    # Dealt by document here, so that the objects travel once for all groupings that follow.
+    return ends, anc.join(objs, "node_id").select("seed_id", "label", "sort_key", "obj").repartition("seed_id")
 
 
 def build_search_documents(catalog: DataFrame, links: DataFrame, nodes: DataFrame, edges: DataFrame,
