@@ -177,7 +177,9 @@ def flatten_search_documents(catalog: DataFrame, links: DataFrame, nodes: DataFr
         .when(jsonv.json_kind(F.col("v")) == "string", jsonv.as_string(F.col("v"))) \
         .when(jsonv.json_kind(F.col("v")).isin("integer", "number"), F.element_at("texts", F.col("name"))) \
         .otherwise(F.to_json("v"))
-    best = (kv.groupBy("seed_id", "name").agg(F.max_by(text, F.col("tid")).alias("value")))
+    # Only the text itself is sorted and grouped, not the map that it was taken from.
+    best = (kv.select("seed_id", "name", "tid", text.alias("text"))
+            .groupBy("seed_id", "name").agg(F.max_by("text", "tid").alias("value")))
     per_seed = best.groupBy("seed_id").agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("fields"))
     empty = F.create_map().cast("map<string,string>")
     return (ends.join(per_seed.withColumnRenamed("seed_id", "node_id"), "node_id", "left")
