@@ -81,3 +81,14 @@ def test_delimited_rows_keep_short_rows_absent(spark):
     assert norm[("d.tsv", 1)]["submitter_id"] == "c1"
     assert norm[("d.tsv", 4)]["submitter_id"] is None and norm[("d.tsv", 4)]["notes"] is None
     assert "notes" not in norm[("d.tsv", 2)]
+
+
+def test_filters_on_entities_do_not_repeat_the_parse(spark):
+    docs = make_docs(spark, [(1, "a", "json", '[{"*type": "case", "submitter_id": "c1"}, 5]'), (1, "b", "json", "[{"),
+                             (1, "c", "json", "[]"), (1, "d", "json", "7")])
+    found = documents.json_entities(docs)
+    assert {(r.doc_name, r.row_no, r.label, r.is_object, r.error) for r in found.collect()} == {
+        ("a", 0, "case", True, None), ("a", 1, None, False, None), ("b", None, None, None, "document is not valid JSON"),
+        ("d", None, None, None, "document root is neither an object nor an array")}
+    parses = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("end-of-document")
+    assert parses(found.filter("error IS NULL AND label IS NOT NULL AND is_object")) == parses(found)
