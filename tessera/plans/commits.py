@@ -134,6 +134,10 @@ def run_batches(store: Store, submitted_docs: DataFrame) -> Run:
     submitted_docs = submitted_docs.checkpoint()
     docs = submissions.submission_documents(submitted_docs).checkpoint()
     entities = submissions.staged_entities(docs, store.dictionary, store.xml_mapping)
+    ids, nodes, index = submissions.related_tables(entities, store.graph_nodes, store.dictionary, store.file_index)
+    edges = store.graph_edges.join(ids.withColumnRenamed("node_id", "src_id"), "src_id", "left_semi")
+    store = store.with_tables(graph_nodes=nodes, file_index=index,
+                              graph_edges=edges.select(store.graph_edges.columns).checkpoint())
     keys = batch_keys(entities, store.graph_nodes, store.dictionary, store.projects).checkpoint()
     waiting, run = submitted_docs.select("batch_id").distinct().checkpoint(), Run()
     while run.summary is None or not waiting.isEmpty():

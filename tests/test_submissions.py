@@ -115,3 +115,15 @@ def test_allowlist_refuses_unregistered_new_cases(spark, run):
     assert {r.submitter_id for r in refused} == {"t-case-1"}
     assert {r.batch_id for r in refused} == {1, 4, 5}
     assert {r.error_type for r in refused} == {"NOT_FOUND"}
+
+
+def test_only_nodes_that_the_entities_touch_are_read(spark, small_root):
+    s = Store(spark, small_root)
+    cases = s.graph_nodes.filter(f"label = 'case' and project_id = '{LUNG}'").orderBy("node_id").take(2)
+    # Made up: a new sample that names its case by key, and an update of another case by id.
+    body = json.dumps([{"type": "sample", "submitter_id": "t-related", "cases": {"submitter_id": cases[0].submitter_id.upper()}},
+                       {"type": "case", "id": cases[1].node_id}])
+    entities = submissions.staged_entities(_docs(spark, [(1, "d", "json", LUNG, body)]), s.dictionary)
+    _, nodes, records = submissions.related_tables(entities, s.graph_nodes, s.dictionary, s.file_index)
+    assert {r.node_id for r in nodes.collect()} == {c.node_id for c in cases}
+    assert records.isEmpty()
