@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import jsonv
-from tessera.operators.graph import cut_lineage, ancestors, parent_edges
+from tessera.operators.graph import ancestors, parent_edges
+from tessera.session import cut_lineage
 
 MAX_PATH_EDGES = 20
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"

@@ -80,3 +80,17 @@ def test_walk_reads_its_edges_once_and_ends_on_cycles(spark):
     found = {tuple(r) for r in graph.walk(seeds, step, ["seed_id"]).collect()}
     assert found == {("a", "b", 1), ("a", "d", 1), ("a", "c", 2), ("b", "c", 1), ("b", "d", 2)}
     assert reads.value == len(edges)
+
+
+def test_files_of_a_group_share_one_walk(spark, monkeypatch):
+    # Made up: two files of one case, and a file without any.
+    nodes = spark.createDataFrame(
+        [("c", "case", "c", "{}"), ("f", "sequencing_file", "f", "{}"), ("g", "sequencing_file", "g", "{}"),
+         ("h", "sequencing_file", "h", '{"experimental_strategy": "WGS"}')],
+        "node_id string, label string, submitter_id string, props string").withColumn("project_id", F.lit("P"))
+    edges = spark.createDataFrame([("f", "x", "c"), ("g", "x", "c")], "src_id string, link_name string, dst_id string")
+    walk, reached = graph.walk, []
+    monkeypatch.setattr(graph, "walk", lambda *a, **k: reached.append(walk(*a, **k)) or reached[0])
+    counts = {r.experimental_strategy: r.est_cases for r in graph.approx_case_counts(nodes, edges).collect()}
+    assert counts == {None: 1, "WGS": 0}
+    assert reached[0].filter("node_id = 'c'").count() == 1
