@@ -23,7 +23,7 @@ def write_documents(documents: DataFrame, folder: str) -> DataFrame:
     document = F.regexp_replace("document", r"[\r\n]+", " ")
     key = F.to_json(F.struct("node_id"))
     line = F.concat(F.regexp_replace(key, r"\}$", ""), F.lit(',"document":'), document, F.lit("}"))
-    documents.select(line.alias("value")).write.mode("errorifexists").text(folder)
+    documents.select(line.alias("value")).write.mode("errorifexists").option("compression", "gzip").text(folder)
     return documents.sparkSession.read.schema("node_id string, document string").json(folder)
 
 
