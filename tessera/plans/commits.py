@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import jsonv
+from tessera.functions.joins import KEY_ROW_LIMIT, bounded_broadcast, matching_rows
 from tessera.operators import files, merge, validation
 from tessera.operators.merge import ENTITY_KEY
 from tessera.plans import submissions
@@ -51,7 +52,7 @@ class Run:
                 touched = tables["nodes"].select(F.col("node_id").alias("src_id"))
                 new = old.join(touched, "src_id", "left_anti").unionByName(new)
             elif old is not None:
-                new = overlay(old, new, *keys[name]) if name in keys else old.unionByName(new)
+                new = overlay(old, new.checkpoint(), *keys[name]) if name in keys else old.unionByName(new)
             setattr(self, name, new.checkpoint())
 
 
@@ -59,7 +60,7 @@ def graph_with(store: Store, run: Run) -> tuple[DataFrame, DataFrame, DataFrame]
     """The store's nodes, edges and file index with the changes of a run."""
     if run.nodes is None:
         return store.graph_nodes, store.graph_edges, store.file_index
-    changed = run.nodes.select(F.col("node_id").alias("src_id"))
+    changed = bounded_broadcast(run.nodes.select(F.col("node_id").alias("src_id")), KEY_ROW_LIMIT)
     edges = store.graph_edges.join(changed, "src_id", "left_anti").select(store.graph_edges.columns)
     return (overlay(store.graph_nodes, run.nodes, "node_id"), edges.unionByName(run.edges.select(edges.columns)),
             overlay(store.file_index, run.records, "did"))
@@ -135,9 +136,9 @@ def run_batches(store: Store, submitted_docs: DataFrame) -> Run:
     docs = submissions.submission_documents(submitted_docs).checkpoint()
     entities = submissions.staged_entities(docs, store.dictionary, store.xml_mapping)
     ids, nodes, index = submissions.related_tables(entities, store.graph_nodes, store.dictionary, store.file_index)
-    edges = store.graph_edges.join(ids.withColumnRenamed("node_id", "src_id"), "src_id", "left_semi")
+    edges = matching_rows(store.graph_edges, ids.withColumnRenamed("node_id", "src_id"))
     store = store.with_tables(graph_nodes=nodes, file_index=index,
-                              graph_edges=edges.select(store.graph_edges.columns).checkpoint())
+                              graph_edges=edges.checkpoint())
     keys = batch_keys(entities, store.graph_nodes, store.dictionary, store.projects).checkpoint()
     waiting, run = submitted_docs.select("batch_id").distinct().checkpoint(), Run()
     while run.summary is None or not waiting.isEmpty():

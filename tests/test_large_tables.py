@@ -6,6 +6,7 @@ import pytest
 
 from tessera.functions import joins
 from tessera.operators import validation
+from tessera.sinks.states import overlay
 
 
 @pytest.fixture
@@ -16,6 +17,13 @@ def no_small_tables(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_changed_rows_replace_stored_ones_without_a_sort_of_the_table(spark, no_small_tables):
+    table = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "id string, n int")
+    merged = overlay(table, spark.createDataFrame([("b", 5), ("c", 6)], "id string, n int"), "id")
+    assert {tuple(r) for r in merged.collect()} == {("a", 1), (None, 3), ("b", 5), ("c", 6)}
+    assert "SortMergeJoin" not in merged._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("limit", [0, 100])
 def test_matching_rows_with_few_and_with_many_keys(spark, monkeypatch, no_small_tables, limit):
     monkeypatch.setattr(joins, "HASH_ROW_LIMIT", limit)
