@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from conftest import make_docs
 
+from tessera import jobs
 from tessera.functions import joins
-from tessera.operators import validation
-from tessera.sinks.states import overlay
+from tessera.operators import files, validation
+from tessera.plans import changes
+from tessera.sinks.states import current_store, overlay
+from tessera.sources.tables import Store
 
 
 @pytest.fixture
@@ -40,3 +44,24 @@ def test_named_nodes_are_those_with_an_id_or_key_of_an_entity(spark):
                                      "probe_id string, project_id string, probe_key string").selectExpr(
         "*", "'case' AS label", "CAST(NULL AS string) AS error")
     assert {r.node_id for r in validation.named_nodes(entities, nodes).collect()} == {"a", "b"}
+
+
+def index_of(store, *records):
+    """A file index of made-up records (did, md5, size) without access lists."""
+    rows = [(did, md5, size, [], [], []) for did, md5, size in records]
+    given = store.spark.createDataFrame(rows, "did string, md5 string, size long, urls array<string>, acl array<string>, authz array<string>")
+    missing = [f for f in store.file_index.schema.fields if f.name not in given.columns]
+    return given.selectExpr("*", *(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in missing)).select(
+        store.file_index.columns)
+
+
+def test_submitted_files_are_matched_with_the_records_they_can_touch(spark, small_root):
+    store = Store(spark, small_root)
+    index = index_of(store, ("r1", "0a", 5), ("r0", "0a", 6), ("r2", "0b", 7), ("r3", "0c", 8))
+    docs = make_docs(spark, [(1, "a.json", "json", """[
+        {"type": "sequencing_file", "submitter_id": "f1", "md5sum": "0a", "file_size": 5},
+        {"type": "sequencing_file", "submitter_id": "f2", "file_size": 7},
+        {"type": "sequencing_file", "submitter_id": "f3", "md5sum": "0d", "file_size": 8}]""")])
+    _, matches, near = jobs._submitted_files(store.with_tables(submitted_docs=docs, file_index=index))
+    assert {r.row_no: r.hash_did for r in matches.collect()} == {0: "r1", 1: "r2", 2: None}
+    assert {r.did for r in near.file_index.collect()} == {"r0", "r1", "r2"}
