@@ -65,3 +65,17 @@ def test_submitted_files_are_matched_with_the_records_they_can_touch(spark, smal
     _, matches, near = jobs._submitted_files(store.with_tables(submitted_docs=docs, file_index=index))
     assert {r.row_no: r.hash_did for r in matches.collect()} == {0: "r1", 1: "r2", 2: None}
     assert {r.did for r in near.file_index.collect()} == {"r0", "r1", "r2"}
+
+
+def test_only_changed_records_are_merged_and_all_are_published(spark, small_root, tmp_path, monkeypatch):
+    store = Store(spark, small_root)
+    store = store.with_tables(file_index=index_of(store, ("r1", "0a", 5), ("r2", "0b", 7)))
+    merged, merge_records = [], files.merge_records
+    monkeypatch.setattr(files, "merge_records", lambda index, **rows: merged.extend(
+        r.did for r in index.collect()) or merge_records(index, **rows))
+    rows = spark.createDataFrame([(1, "a.json", 0, "r1", ["u"], None)],
+                                 "batch_id long, doc_name string, row_no int, did string, urls array<string>, error_type string")
+    changes.change_records(store, str(tmp_path), updated=rows)
+    assert merged == ["r1"]
+    found = current_store(spark, small_root, str(tmp_path)).file_index
+    assert {r.did: (r.md5, r.urls) for r in found.collect()} == {"r1": ("0a", ["u"]), "r2": ("0b", [])}
