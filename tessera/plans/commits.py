@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import jsonv
-from tessera.functions.joins import KEY_ROW_LIMIT, bounded_broadcast, matching_rows
+from tessera.functions.joins import KEY_ROW_LIMIT, bounded_broadcast, matching_rows, stored_dimension
 from tessera.operators import files, merge, validation
 from tessera.operators.merge import ENTITY_KEY
 from tessera.plans import submissions
@@ -132,6 +132,8 @@ def run_batches(store: Store, submitted_docs: DataFrame) -> Run:
     Returns their outcomes and the changed rows; nothing is written to the store.
     """
     ensure_checkpoint_dir(store.spark)
+    store = store.with_tables(**{name: stored_dimension(store.table(name))
+                                 for name in ("dictionary", "projects", "programs", "xml_mapping")})
     submitted_docs = submitted_docs.checkpoint()
     docs = submissions.submission_documents(submitted_docs).checkpoint()
     entities = submissions.staged_entities(docs, store.dictionary, store.xml_mapping)
@@ -151,6 +153,10 @@ def run_batches(store: Store, submitted_docs: DataFrame) -> Run:
 
 def _run_wave(store: Store, run: Run, submitted: DataFrame, docs: DataFrame, entities: DataFrame) -> None:
     nodes, edges, index = graph_with(store, run)
+    if run.summary is not None:
+        # Later waves are small: their joins read what they can touch, not the rows of the whole run.
+        ids, nodes, index = submissions.related_tables(entities, nodes, store.dictionary, index)
+        edges = matching_rows(edges, ids.withColumnRenamed("node_id", "src_id")).checkpoint()
     findings = submissions.entity_findings(entities, nodes, store.dictionary, store.projects, index)
     report = submissions.entity_report(entities, findings, nodes)
     errors = submissions.batch_errors(submitted, docs, entities, store.projects)

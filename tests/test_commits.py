@@ -78,6 +78,24 @@ def test_a_run_equals_its_batches_in_order(spark, store, small_root, tmp_path):
     assert sorted(history, key=str) == [(2, {"disease_type": "a"}), (7, {})]
 
 
+def test_a_later_wave_reads_only_the_nodes_that_it_can_touch(spark, store, monkeypatch):
+    class SecondWave(Exception):
+        pass
+
+    seen, findings = [], commits.submissions.entity_findings
+
+    def spy(entities, nodes, *tables):
+        seen.append({r.submitter_id for r in nodes.collect()})
+        if len(seen) == 2:
+            raise SecondWave
+        return findings(entities, nodes, *tables)
+
+    monkeypatch.setattr(commits.submissions, "entity_findings", spy)
+    with pytest.raises(SecondWave):  # batch 7 patches a case of batch 2 and links to the other; batch 5 is unrelated
+        commits.run_batches(store, submissions(spark, store).filter("batch_id in (2, 5, 7)"))
+    assert seen[1] == {"t-1", "t-2"}
+
+
 def test_committed_dry_runs_run_again(spark, store, small_root, tmp_path):
     at = dt.datetime(2024, 1, 2)
     docs = submissions(spark, store).filter("batch_id in (2, 8)").withColumn("is_dry_run", F.lit(True))

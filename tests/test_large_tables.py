@@ -6,6 +6,7 @@ import pytest
 from conftest import make_docs
 
 from tessera import jobs
+from tessera.functions import dictionary as dd
 from tessera.functions import joins
 from tessera.operators import files, validation
 from tessera.plans import changes
@@ -37,6 +38,13 @@ def test_matching_rows_with_few_and_with_many_keys(spark, monkeypatch, no_small_
     assert ("BroadcastHashJoin" in found._jdf.queryExecution().toString()) == (limit > 0)
 
 
+def test_views_of_a_stored_dimension_need_no_shuffle(spark, dictionary):
+    stored = joins.stored_dimension(dictionary)
+    found = dd.labels(stored)
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in dd.labels(dictionary).collect()}
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().toString()
+
+
 def test_named_nodes_are_those_with_an_id_or_key_of_an_entity(spark):
     nodes = spark.createDataFrame([(i, "P", "case", i.upper()) for i in "abcd"],
                                   "node_id string, project_id string, label string, submitter_id string")
